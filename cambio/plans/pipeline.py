@@ -1,0 +1,190 @@
+"""Load entry points: raw records or landed payloads into the history table.
+
+A load is one plan from input to a single append:
+
+1. clean (first record per key and collection, positive prices, spread, trend);
+2. conform to the stored types and flag rows that break a storage rule;
+3. checkpoint that result to the shared folder, so the month list, the failure list and
+   the rows to append all come from one materialised input;
+4. drop failed collections, keep the first collection per key, drop stored keys, reading
+   only the key columns of the months the batch touches;
+5. number the new rows above the stored ids and append them by source month.
+
+A collection with a rejected payload or a row that breaks a storage rule stores nothing.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from cambio.operators.clean import clean_quotes, tag_cleaning
+from cambio.operators.conform import collection_failures, conform_to_history
+from cambio.operators.load import collection_order_default, plan_new_rows
+from cambio.operators.normalize import extract_quotes, invalid_payloads, record_order
+from cambio.schemas import STORED_COLUMNS
+from cambio.sources.history import HistoryTable, assign_ids
+
+
+@dataclass
+class BackfillPlan:
+    """What a load of a batch would do, before anything is written."""
+
+    conformed: DataFrame  # cleaned, conformed rows with their violation
+    failed: DataFrame  # collected_at, bad_rows, reasons
+    new_rows: DataFrame  # rows to append, stored columns without id
+
+
+@dataclass
+class LoadResult:
+    """Outcome of one load: how many rows were appended and above which id."""
+
+    table: HistoryTable
+    base_id: int
+    inserted: int
+    failed: DataFrame
+
+    def new_rows(self) -> DataFrame:
+        """The rows this load appended, read back from the table."""
+        return self.table.read().where(F.col("id") > F.lit(self.base_id))
+
+
+def _failed_with_payloads(failed: DataFrame, rejected: DataFrame | None) -> DataFrame:
+    if rejected is None:
+        return failed
+    from_payloads = rejected.groupBy("collected_at").agg(
+        F.count(F.lit(1)).alias("bad_rows"),
+        F.array_sort(F.collect_set(F.concat(F.lit("payload_"), F.col("reason")))).alias("reasons"),
+    )
+    return failed.unionByName(from_payloads)
+
+
+def plan_backfill(
+    records: DataFrame,
+    stored: DataFrame,
+    order_by: Sequence[str | Column] = ("seq",),
+    collection_order: Column | None = None,
+    rejected: DataFrame | None = None,
+    materialize: bool = True,
+) -> BackfillPlan:
+    """Plan the load of ``records`` (quote records, possibly many collections).
+
+    ``order_by`` orders records within a collection (first wins); ``collection_order``
+    orders collections (default: collection time, null last); ``rejected`` lists rejected
+    payloads whose collections must fail as a whole.
+    """
+    clean = clean_quotes(records, order_by)
+    conformed = conform_to_history(clean, keep=())
+    if materialize:
+        conformed = conformed.checkpoint(eager=True)
+    failed = _failed_with_payloads(collection_failures(conformed), rejected)
+    new_rows = plan_new_rows(conformed, failed, stored, collection_order, prune_months=materialize)
+    return BackfillPlan(conformed, failed, new_rows.select(*STORED_COLUMNS))
+
+
+def append_new_rows(
+    table: HistoryTable, new_rows: DataFrame, collection_order: Column | None = None
+) -> tuple[int, int]:
+    """Number ``new_rows`` above the stored ids in collection order and append them.
+
+    Returns (base id, rows appended). The numbered rows are materialised before the
+    append, so the plan that read the table is never re-run against the grown table.
+    """
+    order = collection_order_default() if collection_order is None else collection_order
+    base = table.max_id()
+    numbered = assign_ids(new_rows, base, [order, F.col("pair").asc(), F.col("source_ts").asc()])
+    inserted = numbered.count()
+    if inserted:
+        table.append(numbered)
+    return base, inserted
+
+
+def load_records(
+    table: HistoryTable,
+    records: DataFrame,
+    order_by: Sequence[str | Column] = ("seq",),
+    collection_order: Column | None = None,
+    rejected: DataFrame | None = None,
+) -> LoadResult:
+    """Load quote records into the history table; the backfill entry point."""
+    table.ensure()
+    plan = plan_backfill(records, table.read(), order_by, collection_order, rejected)
+    base, inserted = append_new_rows(table, plan.new_rows, collection_order)
+    return LoadResult(table, base, inserted, plan.failed)
+
+
+def load_payloads(
+    table: HistoryTable,
+    rate_payloads: DataFrame,
+    market_payloads: DataFrame,
+    instruments: DataFrame,
+    pair_names: DataFrame,
+    collection_order: Column | None = None,
+) -> LoadResult:
+    """The load entry point: landed payloads to new history rows.
+
+    Payloads are validated, mapped to quote records (fiat before market within a
+    collection), and loaded with a collection failing as a whole on any rejected payload.
+    """
+    rejected = invalid_payloads(rate_payloads, market_payloads, instruments)
+    records = extract_quotes(rate_payloads, market_payloads, instruments, pair_names, rejected)
+    return load_records(table, records, record_order(), collection_order, rejected)
+
+
+def stage_counts(records: DataFrame, plan: BackfillPlan) -> DataFrame:
+    """Per collection: extracted, duplicates removed, valid and inserted rows, and failed.
+
+    Two small per-collection aggregates joined on the collection time (null matches null).
+    """
+    tagged = tag_cleaning(records)
+    per = tagged.groupBy("collected_at").agg(
+        F.count(F.lit(1)).alias("extracted"),
+        F.count_if(F.col("reason") == F.lit("duplicate")).alias("duplicates"),
+        F.count_if(F.col("reason").isNull()).alias("valid"),
+    )
+    ins = plan.new_rows.groupBy(F.col("collected_at").alias("_i_at")).agg(
+        F.count(F.lit(1)).alias("_inserted")
+    )
+    bad = plan.failed.select(F.col("collected_at").alias("_f_at")).distinct()
+    return (
+        per.join(ins, per["collected_at"].eqNullSafe(ins["_i_at"]), "left")
+        .join(bad, per["collected_at"].eqNullSafe(bad["_f_at"]), "left")
+        .select(
+            "collected_at",
+            "extracted",
+            "duplicates",
+            "valid",
+            F.coalesce(F.col("_inserted"), F.lit(0)).cast("long").alias("inserted"),
+            F.col("_f_at").isNotNull().alias("failed"),
+        )
+    )
+
+
+def backfill_in_collection_order(
+    table: HistoryTable, records: DataFrame, order_by: Sequence[str | Column] = ("seq",)
+) -> list[LoadResult]:
+    """Load collection after collection, in collection-time order (null last).
+
+    Each collection is cleaned, checked and appended before the next one starts, which is
+    how a scheduled job fills the table. Cleaning and conforming run once for the whole
+    batch; only the key check and the append run per collection.
+    """
+    table.ensure()
+    clean = clean_quotes(records, order_by)
+    conformed = conform_to_history(clean, keep=()).checkpoint(eager=True)
+    failed = collection_failures(conformed)
+    collections = [
+        r["collected_at"]
+        for r in conformed.select("collected_at").distinct().orderBy(F.col("collected_at").asc_nulls_last()).collect()
+    ]
+    results = []
+    for at in collections:
+        match = F.col("collected_at").isNull() if at is None else (F.col("collected_at") == F.lit(at))
+        one = conformed.where(match)
+        new_rows = plan_new_rows(one, failed, table.read(), prune_months=True).select(*STORED_COLUMNS)
+        base, inserted = append_new_rows(table, new_rows)
+        results.append(LoadResult(table, base, inserted, failed))
+    return results
