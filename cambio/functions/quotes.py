@@ -77,14 +77,14 @@ def stored_decimal(x, dtype: DecimalType) -> Column:
     NaN, infinities and values outside the decimal's range become null; see
     :func:`decimal_overflows` to tell an overflow from a missing value.
     """
-    return F.try_cast(_col(x), dtype)
+    return _col(x).try_cast(dtype)
 
 
 def decimal_overflows(x, dtype: DecimalType) -> Column:
     """True when a finite double does not fit the stored decimal."""
     x = _col(x)
     finite = x.isNotNull() & ~F.isnan(x)
-    return finite & F.try_cast(x, dtype).isNull()
+    return finite & x.try_cast(dtype).isNull()
 
 
 def pair_code(symbol="symbol", quote: str = settings.QUOTE_CURRENCY) -> Column:

@@ -92,7 +92,7 @@ def trend_distribution_by_pair(history: DataFrame) -> DataFrame:
 def _order_key(ts: str = "source_ts", tie: str = "id") -> Column:
     # One fixed-width decimal orders by time then id, so min_by/max_by stay hash-based.
     micros = F.unix_micros(F.col(ts).cast("timestamp")).cast(DecimalType(38, 0))
-    return micros * F.lit(10 ** 19).cast(DecimalType(38, 0)) + F.col(tie).cast(DecimalType(38, 0))
+    return micros * F.lit(str(10 ** 19)).cast(DecimalType(38, 0)) + F.col(tie).cast(DecimalType(38, 0))
 
 
 def daily_pair_summary(history: DataFrame) -> DataFrame:

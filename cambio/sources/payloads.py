@@ -32,7 +32,7 @@ def is_json_array(body="body") -> Column:
 
 def as_number(text: Column) -> Column:
     """A JSON number or numeric string as a double; null when absent or not numeric."""
-    return F.try_cast(text, "double")
+    return text.try_cast("double")
 
 
 def valid_date_text(text: Column) -> Column:
@@ -41,13 +41,13 @@ def valid_date_text(text: Column) -> Column:
     return (
         text.isNotNull()
         & head.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$")
-        & F.try_to_date(head, F.lit("yyyy-MM-dd")).isNotNull()
+        & F.try_to_date(head, "yyyy-MM-dd").isNotNull()
     )
 
 
 def date_of(text: Column) -> Column:
     """The date of the first ten characters, whatever time or offset follows."""
-    return F.when(valid_date_text(text), F.try_to_date(F.substring(text, 1, 10), F.lit("yyyy-MM-dd")))
+    return F.when(valid_date_text(text), F.try_to_date(F.substring(text, 1, 10), "yyyy-MM-dd"))
 
 
 def parse_rate_bodies(payloads: DataFrame) -> DataFrame:
