@@ -23,6 +23,7 @@ from cambio.plans.snapshot import LatestSnapshot
 from cambio.schemas import STORED_COLUMNS
 from cambio.session import fresh_dir
 from cambio.sources import history as history_store
+from cambio.sources import fetch as fetch_src
 from cambio.sources import jdbc as jdbc_store
 from cambio.sources import payloads as payload_src
 from cambio.sources.tables import read_table
@@ -367,6 +368,56 @@ def fiat_rate_staleness(spark: SparkSession, tables_dir: str) -> DataFrame:
     return diagnostics.fiat_rate_staleness(_t(spark, tables_dir, "rate_payloads"))
 
 
+# -- fetching -------------------------------------------------------------------------
+def build_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Requests of one collection from the instrument list."""
+    return fetch_src.build_requests(_t(spark, tables_dir, "instruments"))
+
+
+def _fetched(spark: SparkSession, tables_dir: str) -> DataFrame:
+    # Replayed fetches are landed once, so later reads never fetch again.
+    path = fresh_dir(spark, "fetched")
+    fetch_src.replay_fetch(
+        _t(spark, tables_dir, "fetch_requests"), _t(spark, tables_dir, "fetch_responses")
+    ).write.parquet(path)
+    return spark.read.parquet(path)
+
+
+def fetch_with_retry(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Outcome, attempts, waits and body of every request under the retry policy."""
+    return _fetched(spark, tables_dir)
+
+
+def _land(spark: SparkSession, tables_dir: str) -> str:
+    landed = fresh_dir(spark, "landed")
+    fetch_src.land_fetched(
+        _t(spark, tables_dir, "fetch_requests"),
+        _fetched(spark, tables_dir),
+        landed,
+        fresh_dir(spark, "failed-requests"),
+    )
+    return landed
+
+
+def land_fetched_payloads(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Successful fetches landed as raw payload rows, before any parsing."""
+    return spark.read.parquet(_land(spark, tables_dir))
+
+
+def collect_and_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fetch, land and load one scheduled run; the history rows it appended."""
+    landed = spark.read.parquet(_land(spark, tables_dir))
+    table = _stored_copy(spark, tables_dir, "history")
+    result = loading.load_payloads(
+        table,
+        fetch_src.as_payloads(landed, "fx"),
+        fetch_src.as_payloads(landed, "market"),
+        _t(spark, tables_dir, "instruments"),
+        _t(spark, tables_dir, "pair_names"),
+    )
+    return result.new_rows().select(*STORED_COLUMNS)
+
+
 # -- reports over the stored history -----------------------------------------------
 def latest_quote_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Report 1: rows of each pair's latest collection."""

@@ -69,20 +69,22 @@ def plan_backfill(
     collection_order: Column | None = None,
     rejected: DataFrame | None = None,
     materialize: bool = True,
+    keep: tuple[str, ...] = (),
 ) -> BackfillPlan:
     """Plan the load of ``records`` (quote records, possibly many collections).
 
     ``order_by`` orders records within a collection (first wins); ``collection_order``
     orders collections (default: collection time, null last); ``rejected`` lists rejected
-    payloads whose collections must fail as a whole.
+    payloads whose collections must fail as a whole. ``keep`` names extra record columns
+    carried to the new rows, such as the one ``collection_order`` reads.
     """
     clean = clean_quotes(records, order_by)
-    conformed = conform_to_history(clean, keep=())
+    conformed = conform_to_history(clean, keep=keep)
     if materialize:
         conformed = conformed.checkpoint(eager=True)
     failed = _failed_with_payloads(collection_failures(conformed), rejected)
     new_rows = plan_new_rows(conformed, failed, stored, collection_order, prune_months=materialize)
-    return BackfillPlan(conformed, failed, new_rows.select(*STORED_COLUMNS))
+    return BackfillPlan(conformed, failed, new_rows.select(*keep, *STORED_COLUMNS))
 
 
 def append_new_rows(

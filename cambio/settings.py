@@ -39,3 +39,7 @@ VIOLATIONS = ("null_pair", "pair_too_long", "name_too_long", "value_overflow")
 
 # Dimension tables at most this many rows are broadcast; larger ones are joined by shuffle.
 BROADCAST_MAX_ROWS = 200_000
+
+# Endpoints of the two sources; deployments override them.
+FX_ENDPOINT = "https://fx.example.invalid/latest"
+MARKET_ENDPOINT = "https://market.example.invalid/coins/markets"

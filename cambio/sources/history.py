@@ -11,10 +11,11 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
+from cambio.operators.numbering import number_rows
 from cambio.schemas import HISTORY, HISTORY_COLUMNS
 
 
@@ -106,24 +107,5 @@ def write_partitioned_history(history: DataFrame, path: str) -> HistoryTable:
 
 
 def assign_ids(rows: DataFrame, base_id: int, order_by: list) -> DataFrame:
-    """Give rows ids above ``base_id`` that increase with ``order_by``, without one task.
-
-    A range sort puts earlier rows in lower partitions; each row's id is its partition's
-    offset (a running total over one count per partition) plus its position inside the
-    partition. The sorted rows are checkpointed to the shared folder so the counting pass
-    and the numbering pass see the same partitions. Ids are unique and dense.
-    """
-    sorted_rows = rows.orderBy(*order_by).withColumn("_mid", F.monotonically_increasing_id())
-    sorted_rows = sorted_rows.checkpoint(eager=True)
-    part = F.shiftright(F.col("_mid"), 33)
-    counts = sorted_rows.groupBy(part.alias("_part")).agg(F.count(F.lit(1)).alias("_n"))
-    offsets = counts.select(
-        "_part",
-        (F.sum("_n").over(Window.orderBy("_part")) - F.col("_n")).alias("_offset"),
-    )
-    # One row per partition of the sorted batch: a size known before the join.
-    numbered = sorted_rows.join(F.broadcast(offsets), part == F.col("_part"))
-    row_in_part = F.col("_mid").bitwiseAND(F.lit((1 << 33) - 1))
-    return numbered.withColumn(
-        "id", F.lit(base_id + 1) + F.col("_offset") + row_in_part
-    ).drop("_mid", "_part", "_offset")
+    """Give rows ids above ``base_id`` that increase with ``order_by`` (dense, unique)."""
+    return number_rows(rows, order_by, start=base_id + 1, name="id")
