@@ -42,11 +42,14 @@ def stored_keys(stored: DataFrame, months: list | None = None) -> DataFrame:
     """Non-null (pair, source_ts) keys of the history, optionally of some months only.
 
     Restricting to the months present in the batch turns into a partition filter on the
-    month-partitioned table, so a load reads only the key columns of those months.
+    month-partitioned table, so a load reads only the key columns of those months. Rows
+    stored without a month are always read too: a month is derived from the source time
+    by every load, but a table filled by other writers may lack it.
     """
     keys = stored.where(F.col("source_ts").isNotNull())
     if months is not None:
-        keys = keys.where(F.col("source_month").isin(months))
+        m = F.col("source_month")
+        keys = keys.where(m.isin(months) | m.isNull())
     return keys.select(F.col("pair").alias("_k_pair"), F.col("source_ts").alias("_k_ts"))
 
 
