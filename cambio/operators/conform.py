@@ -6,23 +6,31 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cambio import settings
-from cambio.functions.quotes import decimal_overflows, month_start, stored_decimal
+from cambio.functions.quotes import month_start, stored_decimal
 from cambio.schemas import STORED_DECIMALS
 
 
+def _overflow_flags(raw_prefix: str) -> Column:
+    """True when a finite double did not fit its stored decimal (its cast came out null)."""
+    flag = None
+    for name in STORED_DECIMALS:
+        x = F.col(raw_prefix + name)
+        cond = x.isNotNull() & ~F.isnan(x) & F.col(name).isNull()
+        flag = cond if flag is None else (flag | cond)
+    return flag
+
+
 def violation(
-    pair_max: int = settings.PAIR_MAX_CHARS, name_max: int = settings.NAME_MAX_CHARS
+    overflow: Column,
+    pair_max: int = settings.PAIR_MAX_CHARS,
+    name_max: int = settings.NAME_MAX_CHARS,
 ) -> Column:
     """The first storage rule a cleaned row breaks, or null.
 
     Checked in order: a null pair, a pair over ``pair_max`` characters, a name over
-    ``name_max`` characters, a number that does not fit its stored decimal. Lengths count
-    characters, not bytes.
+    ``name_max`` characters, a number that does not fit its stored decimal
+    (``overflow``). Lengths count characters, not bytes.
     """
-    overflow = None
-    for name, dtype in STORED_DECIMALS.items():
-        cond = decimal_overflows(name, dtype)
-        overflow = cond if overflow is None else (overflow | cond)
     null_pair, pair_long, name_long, value_overflow = settings.VIOLATIONS
     return (
         F.when(F.col("pair").isNull(), F.lit(null_pair))
@@ -39,18 +47,31 @@ def conform_to_history(clean: DataFrame, keep: tuple[str, ...] = ("seq",)) -> Da
     (6 places for prices and spread, 4 for the percent change); NaN becomes null. The trend
     label is kept as computed from the double, so 0.50004 is stored as 0.5000 and labelled
     up. ``keep`` lists extra leading columns carried through (the record order).
+
+    The casts run once, in a first projection that also keeps the doubles; the rule check
+    reads both in a second one, so no cast is evaluated twice per row.
     """
-    cols = [F.col(k) for k in keep if k in clean.columns]
-    cols += [F.col("pair"), F.col("name")]
-    cols += [stored_decimal(c, t).alias(c) for c, t in STORED_DECIMALS.items()]
-    cols += [
+    raw = "_raw_"
+    lead = [F.col(k) for k in keep if k in clean.columns]
+    cast = clean.select(
+        *lead,
+        "pair",
+        "name",
+        *[stored_decimal(c, t).alias(c) for c, t in STORED_DECIMALS.items()],
+        *[F.col(c).alias(raw + c) for c in STORED_DECIMALS],
+        "trend",
+        "source_ts",
+        "collected_at",
+    )
+    out = [*lead, F.col("pair"), F.col("name"), *[F.col(c) for c in STORED_DECIMALS]]
+    out += [
         F.col("trend"),
         F.col("source_ts"),
         F.col("collected_at"),
         month_start("source_ts").alias("source_month"),
-        violation().alias("violation"),
+        violation(_overflow_flags(raw)).alias("violation"),
     ]
-    return clean.select(*cols)
+    return cast.select(*out)
 
 
 def collection_failures(conformed: DataFrame) -> DataFrame:

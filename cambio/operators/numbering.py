@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from cambio.session import materialize
+
 _PART_BITS = 33
 
 
@@ -13,12 +15,12 @@ def number_rows(rows: DataFrame, order_by: list, start: int = 1, name: str = "rn
 
     A range sort puts earlier rows in lower partitions; each row's number is its
     partition's offset (a running total over one count per partition) plus its position
-    inside the partition. The sorted rows are checkpointed to the shared folder so the
+    inside the partition. The sorted rows are written once to the shared folder so the
     counting pass and the numbering pass see the same partitions. Only the table of
     per-partition counts, one row per partition, is broadcast.
     """
     ordered = rows.orderBy(*order_by).withColumn("_mid", F.monotonically_increasing_id())
-    ordered = ordered.checkpoint(eager=True)
+    ordered = materialize(ordered, "numbered")
     part = F.shiftright(F.col("_mid"), _PART_BITS)
     counts = ordered.groupBy(part.alias("_part")).agg(F.count(F.lit(1)).alias("_n"))
     offsets = counts.select(

@@ -4,7 +4,7 @@ A load is one plan from input to a single append:
 
 1. clean (first record per key and collection, positive prices, spread, trend);
 2. conform to the stored types and flag rows that break a storage rule;
-3. checkpoint that result to the shared folder, so the month list, the failure list and
+3. write that result once to the shared folder, so the month list, the failure list and
    the rows to append all come from one materialised input;
 4. drop failed collections, keep the first collection per key, drop stored keys, reading
    only the key columns of the months the batch touches;
@@ -26,6 +26,7 @@ from cambio.operators.conform import collection_failures, conform_to_history
 from cambio.operators.load import collection_order_default, plan_new_rows
 from cambio.operators.normalize import extract_quotes, invalid_payloads, record_order
 from cambio.schemas import STORED_COLUMNS
+from cambio import session
 from cambio.sources.history import HistoryTable, assign_ids
 
 
@@ -81,7 +82,7 @@ def plan_backfill(
     clean = clean_quotes(records, order_by)
     conformed = conform_to_history(clean, keep=keep)
     if materialize:
-        conformed = conformed.checkpoint(eager=True)
+        conformed = session.materialize(conformed, "conformed")
     failed = _failed_with_payloads(collection_failures(conformed), rejected)
     new_rows = plan_new_rows(conformed, failed, stored, collection_order, prune_months=materialize)
     return BackfillPlan(conformed, failed, new_rows.select(*keep, *STORED_COLUMNS))
@@ -176,7 +177,7 @@ def backfill_in_collection_order(
     """
     table.ensure()
     clean = clean_quotes(records, order_by)
-    conformed = conform_to_history(clean, keep=()).checkpoint(eager=True)
+    conformed = session.materialize(conform_to_history(clean, keep=()), "conformed")
     failed = collection_failures(conformed)
     collections = [
         r["collected_at"]

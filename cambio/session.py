@@ -43,3 +43,17 @@ def small_side(df: DataFrame, max_rows: int = settings.BROADCAST_MAX_ROWS) -> Da
     """
     n = df.limit(max_rows + 1).count()
     return F.broadcast(df) if n <= max_rows else df
+
+
+def materialize(df: DataFrame, purpose: str) -> DataFrame:
+    """Write ``df`` once as a Parquet table in the shared work folder and read it back.
+
+    This cuts the lineage like ``checkpoint()`` does, but computes the input only once
+    (a reliable RDD checkpoint of an unpersisted plan computes it twice) and the table
+    read back gets column pruning and filter pushdown. The folder survives the loss of
+    any executor, and later reads of the result never re-run its plan.
+    """
+    spark = df.sparkSession
+    path = fresh_dir(spark, purpose)
+    df.write.parquet(path)
+    return spark.read.parquet(path)
