@@ -36,4 +36,4 @@ def diff(spark_rows, other_rows, limit: int = 5) -> str:
     only_b = list((b - a).elements())[:limit]
     if not only_a and not only_b:
         return ""
-    return f"only in spark: {only_a}\nonly in reference: {only_b}"
+    return f"only in spark: {only_a}\nonly in expected: {only_b}"

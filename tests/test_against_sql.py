@@ -1,4 +1,4 @@
-"""Every query that has reference SQL beside its code returns what that SQL returns.
+"""Every query that has a SQL statement beside its code returns what that SQL returns.
 
 The SQL runs in DuckDB over the same Parquet tables, registered as views.
 """

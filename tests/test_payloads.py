@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from cambio import jobs
-from tests import reference_payloads as ref
+from tests import plain_payloads as ref
 from tests.compare import diff
 from tests.conftest import data_dir
 
