@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from cambio.operators.numbering import number_rows
+from cambio.session import path_exists
 from cambio.schemas import HISTORY, HISTORY_COLUMNS
 
 
@@ -37,11 +38,15 @@ class HistoryTable:
 
     # -- reading -----------------------------------------------------------------
     def exists(self) -> bool:
+        """True when the table's folder exists (an empty table has no data files)."""
+        return path_exists(self.spark, self.path)
+
+    def _found_schema(self):
+        """The schema of the stored files, or None when no data file exists yet."""
         try:
-            self.spark.read.parquet(self.path).schema
-            return True
+            return self.spark.read.parquet(self.path).schema
         except AnalysisException:
-            return False
+            return None
 
     def read(self) -> DataFrame:
         """The stored rows with the fixed schema."""
@@ -64,7 +69,9 @@ class HistoryTable:
         :class:`SchemaMismatch` instead of being altered.
         """
         if self.exists():
-            found = self.spark.read.parquet(self.path).schema
+            found = self._found_schema()
+            if found is None:
+                return self
             want = {f.name: f.dataType for f in HISTORY.fields}
             have = {f.name: f.dataType for f in found.fields}
             if any(have.get(name) != dtype for name, dtype in want.items()):

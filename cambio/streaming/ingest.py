@@ -20,7 +20,8 @@ from pyspark.sql.streaming import StreamingQuery
 from cambio.operators.normalize import FX, MARKET, extract_quotes, invalid_payloads, record_order
 from cambio.plans.loading import plan_backfill
 from cambio.sources.history import HistoryTable, assign_ids
-from cambio.streaming.state import batch_path, path_exists
+from cambio.session import path_exists
+from cambio.streaming.state import batch_path
 
 STAGED = "staged"
 LANDING = "_landing"

@@ -12,18 +12,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cambio.session import path_exists
+
 
 def batch_path(root: str, name: str, batch_id: int) -> str:
     return f"{root}/{name}/batch={batch_id:010d}"
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    """True when the path exists on its (possibly distributed) file system."""
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
-
-
 def write_batch(df: DataFrame, root: str, name: str, batch_id: int) -> None:
     df.write.mode("overwrite").parquet(batch_path(root, name, batch_id))
 
