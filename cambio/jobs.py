@@ -279,6 +279,19 @@ def load_quotes_end_to_end(spark: SparkSession, tables_dir: str) -> DataFrame:
     return result.new_rows().select(*STORED_COLUMNS)
 
 
+def payload_load_stage_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per collection, the stage counts of the load from landed payloads."""
+    table = _stored_copy(spark, tables_dir, "history")
+    result = loading.load_payloads(
+        table,
+        _t(spark, tables_dir, "rate_payloads"),
+        _t(spark, tables_dir, "market_payloads"),
+        _t(spark, tables_dir, "instruments"),
+        _t(spark, tables_dir, "pair_names"),
+    )
+    return result.stages
+
+
 # -- landed payloads ---------------------------------------------------------------
 def fiat_quotes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Quotes of every accepted fiat payload."""

@@ -15,6 +15,7 @@ A collection with a rejected payload or a row that breaks a storage rule stores
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -30,6 +31,8 @@ from cambio import session
 from cambio.sources.history import HistoryTable, assign_ids
 
 
+log = logging.getLogger(__name__)
+
 @dataclass
 class BackfillPlan:
     """What a load of a batch would do, before anything is written."""
@@ -47,6 +50,7 @@ class LoadResult:
     base_id: int
     inserted: int
     failed: DataFrame
+    stages: DataFrame | None = None  # per-collection stage counts, when asked for
 
     def new_rows(self) -> DataFrame:
         """The rows this load appended, read back from the table."""
@@ -111,12 +115,23 @@ def load_records(
     order_by: Sequence[str | Column] = ("seq",),
     collection_order: Column | None = None,
     rejected: DataFrame | None = None,
+    with_stages: bool = False,
 ) -> LoadResult:
-    """Load quote records into the history table; the backfill entry point."""
+    """Load quote records into the history table; the backfill entry point.
+
+    With ``with_stages`` the per-collection stage counts are written to the work folder
+    before the append (they read the plan, which must not see the grown table) and
+    logged as totals.
+    """
     table.ensure()
     plan = plan_backfill(records, table.read(), order_by, collection_order, rejected)
+    stages = None
+    if with_stages:
+        stages = session.materialize(stage_counts(records, plan, order_by), "stage-counts")
+        totals = stages.agg(*[F.sum(c).alias(c) for c in ("extracted", "duplicates", "valid", "inserted")]).first()
+        log.info("load of %s: %s", table.path, totals.asDict() if totals else {})
     base, inserted = append_new_rows(table, plan.new_rows, collection_order)
-    return LoadResult(table, base, inserted, plan.failed)
+    return LoadResult(table, base, inserted, plan.failed, stages)
 
 
 def load_payloads(
@@ -134,15 +149,17 @@ def load_payloads(
     """
     rejected = invalid_payloads(rate_payloads, market_payloads, instruments)
     records = extract_quotes(rate_payloads, market_payloads, instruments, pair_names, rejected)
-    return load_records(table, records, record_order(), collection_order, rejected)
+    return load_records(table, records, record_order(), collection_order, rejected, with_stages=True)
 
 
-def stage_counts(records: DataFrame, plan: BackfillPlan) -> DataFrame:
+def stage_counts(
+    records: DataFrame, plan: BackfillPlan, order_by: Sequence[str | Column] = ("seq",)
+) -> DataFrame:
     """Per collection: extracted, duplicates removed, valid and inserted rows, and failed.
 
     Two small per-collection aggregates joined on the collection time (null matches null).
     """
-    tagged = tag_cleaning(records)
+    tagged = tag_cleaning(records, order_by)
     per = tagged.groupBy("collected_at").agg(
         F.count(F.lit(1)).alias("extracted"),
         F.count_if(F.col("reason") == F.lit("duplicate")).alias("duplicates"),

@@ -184,3 +184,16 @@ def test_empty_batch_keeps_the_columns(spark):
 
 def test_tables_folder_comes_from_the_environment():
     assert os.path.isdir(data_dir("sf0.001"))
+
+
+def test_payload_load_stage_counts_agree_with_the_load(spark):
+    d = data_dir("odd")
+    stages = {r["collected_at"]: r for r in jobs.payload_load_stage_counts(spark, d).collect()}
+    stored = {}
+    for r in jobs.load_quotes_end_to_end(spark, d).groupBy("collected_at").count().collect():
+        stored[r["collected_at"]] = r["count"]
+    assert sum(s["inserted"] for s in stages.values()) == sum(stored.values())
+    for at, s in stages.items():
+        assert s["inserted"] == stored.get(at, 0)
+        assert s["duplicates"] + s["valid"] <= s["extracted"] and s["inserted"] <= s["valid"]
+        assert not (s["failed"] and s["inserted"])
