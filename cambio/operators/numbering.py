@@ -13,13 +13,17 @@ _PART_BITS = 33
 def number_rows(rows: DataFrame, order_by: list, start: int = 1, name: str = "rn") -> DataFrame:
     """Add ``name``: ``start``, ``start + 1``, ... in ``order_by`` order, dense and unique.
 
+    With an empty ``order_by`` the rows are numbered in the order they are stored, which
+    saves the range sort when any order will do.
+
     A range sort puts earlier rows in lower partitions; each row's number is its
     partition's offset (a running total over one count per partition) plus its position
     inside the partition. The sorted rows are written once to the shared folder so the
     counting pass and the numbering pass see the same partitions. Only the table of
     per-partition counts, one row per partition, is broadcast.
     """
-    ordered = rows.orderBy(*order_by).withColumn("_mid", F.monotonically_increasing_id())
+    ordered = rows.orderBy(*order_by) if order_by else rows
+    ordered = ordered.withColumn("_mid", F.monotonically_increasing_id())
     ordered = materialize(ordered, "numbered")
     part = F.shiftright(F.col("_mid"), _PART_BITS)
     counts = ordered.groupBy(part.alias("_part")).agg(F.count(F.lit(1)).alias("_n"))
