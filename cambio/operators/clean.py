@@ -51,8 +51,12 @@ def price_ok(bid="bid", ask="ask") -> Column:
 
 
 def valid_prices(records: DataFrame) -> DataFrame:
-    """Records, each delivered copy once, whose bid and ask are both positive."""
-    return records.distinct().where(price_ok())
+    """Records, each delivered copy once, whose bid and ask are both positive.
+
+    Copies share their ``seq``, so deduplicating on it alone shuffles one column's hash
+    instead of every column's.
+    """
+    return records.where(price_ok()).dropDuplicates(["seq"])
 
 
 def with_spread(df: DataFrame, places: int = settings.PRICE_PLACES) -> DataFrame:
@@ -96,8 +100,8 @@ def tag_cleaning(records: DataFrame, order_by: Sequence[str | Column] = ("seq",)
     b, a = F.col("bid"), F.col("ask")
     bad_bid = b.isNull() | F.isnan(b) | (b <= F.lit(0.0))
     bad_ask = a.isNull() | F.isnan(a) | (a <= F.lit(0.0))
-    # A record delivered twice is one record: collapse exact copies first.
-    distinct = records.distinct()
+    # A record delivered twice is one record: copies share their seq.
+    distinct = records.dropDuplicates(["seq"])
     return distinct.withColumn(
         "reason",
         F.when(F.row_number().over(w) > 1, F.lit("duplicate"))

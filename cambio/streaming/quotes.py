@@ -44,9 +44,14 @@ def tag_batch(batch: DataFrame, prior: DataFrame | None) -> DataFrame:
     """Ledger rows of one micro-batch, given the ledger of all earlier batches."""
     rows = batch.dropDuplicates(["seq"])
     if prior is not None:
-        # Only the collections present in this batch can hold a prior key or copy.
-        here = rows.select("collected_at").distinct()
-        prior = prior.join(here, prior["collected_at"].eqNullSafe(here["collected_at"]), "left_semi")
+        # Only the collections present in this batch can hold a prior key or copy. They
+        # are few, so they become a literal filter the Parquet scan can push down.
+        here = [r["collected_at"] for r in rows.select("collected_at").distinct().collect()]
+        at = F.col("collected_at")
+        keep = at.isin([t for t in here if t is not None]) if any(t is not None for t in here) else F.lit(False)
+        if None in here:
+            keep = keep | at.isNull()
+        prior = prior.where(keep)
         rows = rows.join(prior.select("seq"), "seq", "left_anti")
     w = Window.partitionBy(*DEDUP_KEY).orderBy("seq")
     rows = rows.withColumn("_later", F.row_number().over(w) > 1)
