@@ -41,6 +41,18 @@ def dedup_first(records: DataFrame, order_by: Sequence[str | Column] = ("seq",))
     return records.withColumn("_rn", F.row_number().over(w)).where("_rn = 1").drop("_rn")
 
 
+def one_per_copy(records: DataFrame) -> DataFrame:
+    """Each record once when it was delivered more than once.
+
+    Raw records are identified by ``seq`` and extracted ones by payload and position, so
+    deduplicating on those shuffles one small key instead of every column.
+    """
+    for key in (["seq"], ["payload_id", "pos"]):
+        if all(k in records.columns for k in key):
+            return records.dropDuplicates(key)
+    return records.distinct()
+
+
 def price_ok(bid="bid", ask="ask") -> Column:
     """Bid and ask both positive numbers; null and NaN fail, crossed quotes pass."""
     b, a = F.col(bid), F.col(ask)
@@ -56,7 +68,7 @@ def valid_prices(records: DataFrame) -> DataFrame:
     Copies share their ``seq``, so deduplicating on it alone shuffles one column's hash
     instead of every column's.
     """
-    return records.where(price_ok()).dropDuplicates(["seq"])
+    return one_per_copy(records.where(price_ok()))
 
 
 def with_spread(df: DataFrame, places: int = settings.PRICE_PLACES) -> DataFrame:
@@ -100,8 +112,7 @@ def tag_cleaning(records: DataFrame, order_by: Sequence[str | Column] = ("seq",)
     b, a = F.col("bid"), F.col("ask")
     bad_bid = b.isNull() | F.isnan(b) | (b <= F.lit(0.0))
     bad_ask = a.isNull() | F.isnan(a) | (a <= F.lit(0.0))
-    # A record delivered twice is one record: copies share their seq.
-    distinct = records.dropDuplicates(["seq"])
+    distinct = one_per_copy(records)
     return distinct.withColumn(
         "reason",
         F.when(F.row_number().over(w) > 1, F.lit("duplicate"))

@@ -147,8 +147,15 @@ def load_payloads(
     Payloads are validated, mapped to quote records (fiat before market within a
     collection), and loaded with a collection failing as a whole on any rejected payload.
     """
-    rejected = invalid_payloads(rate_payloads, market_payloads, instruments)
-    records = extract_quotes(rate_payloads, market_payloads, instruments, pair_names, rejected)
+    # Bodies are parsed once: the rejections and the extracted records are written to the
+    # work folder, and cleaning, failures and stage counts all read them from there.
+    rejected = session.materialize(
+        invalid_payloads(rate_payloads, market_payloads, instruments), "rejected-payloads"
+    )
+    records = session.materialize(
+        extract_quotes(rate_payloads, market_payloads, instruments, pair_names, rejected),
+        "extracted",
+    )
     return load_records(table, records, record_order(), collection_order, rejected, with_stages=True)
 
 
