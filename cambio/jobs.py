@@ -320,14 +320,23 @@ def extract_quotes(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def invalid_payloads(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Rejected payloads with their reason, written to a quarantine table and read back."""
+    """Rejected payloads with their reason, written to a quarantine table and read back.
+
+    The collections they belong to are written beside it as failed runs, with the
+    distinct reasons of each.
+    """
     path = fresh_dir(spark, "quarantine-payloads")
     normalize.invalid_payloads(
         _t(spark, tables_dir, "rate_payloads"),
         _t(spark, tables_dir, "market_payloads"),
         _t(spark, tables_dir, "instruments"),
     ).write.parquet(path)
-    return spark.read.parquet(path)
+    rejected = spark.read.parquet(path)
+    rejected.groupBy("collected_at").agg(
+        F.count(F.lit(1)).alias("rejected_payloads"),
+        F.array_sort(F.collect_set("reason")).alias("reasons"),
+    ).write.parquet(fresh_dir(spark, "failed-runs"))
+    return rejected
 
 
 def parse_rate_bodies(spark: SparkSession, tables_dir: str) -> DataFrame:
