@@ -109,36 +109,60 @@ def replay_fetch(
     )
 
 
-def _fetch_one(url: str, params: dict, max_attempts: int, backoff: int, timeout: int) -> tuple:
-    """The retry policy against a live endpoint: (outcome, attempts, waits, body)."""
+def http_get(url: str, params: dict, timeout: int) -> tuple:
+    """One GET: (status, Retry-After header, body); status None on a network error."""
     full = url + ("?" + urllib.parse.urlencode(params) if params else "")
+    req = urllib.request.Request(full, headers={"User-Agent": settings.USER_AGENT})
+    try:
+        with urllib.request.urlopen(req, timeout=timeout) as resp:
+            return resp.status, resp.headers.get("Retry-After"), resp.read().decode("utf-8", "replace")
+    except urllib.error.HTTPError as e:
+        return e.code, e.headers.get("Retry-After"), None
+    except (urllib.error.URLError, TimeoutError, OSError):
+        return None, None, None
+
+
+def fetch_one(
+    url: str,
+    params: dict,
+    max_attempts: int = settings.MAX_ATTEMPTS,
+    backoff: int = settings.INITIAL_BACKOFF_S,
+    timeout: int = settings.TIMEOUT_S,
+    transport=http_get,
+    sleep=time.sleep,
+) -> tuple:
+    """The retry policy against one endpoint: (outcome, attempts, waits, body).
+
+    ``transport(url, params, timeout)`` returns (status, retry_after, body), or None when
+    it has nothing more to answer; ``sleep`` waits. Both are parameters so the policy
+    runs the same against a live endpoint and against recorded answers.
+    """
     waits: list[int] = []
-    for attempt in range(1, max_attempts + 1):
-        status, retry_after, body = None, None, None
-        try:
-            req = urllib.request.Request(full, headers={"User-Agent": settings.USER_AGENT})
-            with urllib.request.urlopen(req, timeout=timeout) as resp:
-                status, body = resp.status, resp.read().decode("utf-8", "replace")
-        except urllib.error.HTTPError as e:
-            status, retry_after = e.code, e.headers.get("Retry-After")
-        except (urllib.error.URLError, TimeoutError, OSError):
-            status = None
+    attempts = 0
+    for _ in range(max_attempts):
+        answer = transport(url, params, timeout)
+        if answer is None:
+            break
+        attempts += 1
+        status, retry_after, body = answer
         if status == 200:
             try:
-                json.loads(body)
-                return OK, attempt, waits, body
-            except ValueError:
-                return ERROR, attempt, waits, None
+                doc = json.loads(body)
+            except (TypeError, ValueError):
+                return ERROR, attempts, waits, None
+            if isinstance(doc, (dict, list)):
+                return OK, attempts, waits, body
+            return ERROR, attempts, waits, None
         if status is None or 500 <= status < 600 or (status == 429 and retry_after is None):
             wait = backoff
         elif status == 429 and retry_after.isascii() and retry_after.isdigit():
             wait = int(retry_after)
         else:
-            return ERROR, attempt, waits, None
+            return ERROR, attempts, waits, None
         waits.append(wait)
-        time.sleep(wait)
+        sleep(wait)
         backoff *= 2
-    return EXHAUSTED, max_attempts, waits, None
+    return EXHAUSTED, attempts, waits, None
 
 
 def live_fetch(
@@ -153,7 +177,7 @@ def live_fetch(
         for b in batches:
             rows = []
             for rid, url, params in zip(b["request_id"], b["url"], b["params"]):
-                outcome, attempts, waits, body = _fetch_one(
+                outcome, attempts, waits, body = fetch_one(
                     url, dict(params or {}), max_attempts, initial_backoff, timeout
                 )
                 rows.append((rid, outcome, attempts, waits, body))
