@@ -89,8 +89,8 @@ def plan_new_rows(
     """Conformed, cleaned rows a load appends: the core of every load entry point.
 
     Drops the failed collections, keeps the first collection per key, then drops keys
-    already stored. ``conformed`` should be materialised (checkpointed) by the caller when
-    ``prune_months`` is on, because the month list is computed from it.
+    already stored. ``conformed`` should be written once (``cambio.session.materialize``) by
+    the caller when ``prune_months`` is on, because the month list is computed from it.
     """
     ok = drop_failed_collections(conformed, failed)
     first = first_collection_per_key(ok, order)
