@@ -74,19 +74,12 @@ def trend_label(
 def stored_decimal(x, dtype: DecimalType) -> Column:
     """Coerce a double to a stored decimal: shortest round-trip form, half away from zero.
 
-    NaN, infinities and values outside the decimal's range become null; see
-    :func:`decimal_overflows` to tell an overflow from a missing value.
+    NaN, infinities and values outside the decimal's range become null; a finite input
+    with a null result is an overflow.
     """
     return _col(x).try_cast(dtype)
 
 
-def decimal_overflows(x, dtype: DecimalType) -> Column:
-    """True when a finite double does not fit the stored decimal."""
-    x = _col(x)
-    finite = x.isNotNull() & ~F.isnan(x)
-    return finite & x.try_cast(dtype).isNull()
-
-
 def pair_code(symbol="symbol", quote: str = settings.QUOTE_CURRENCY) -> Column:
     """The pair code of a ticker: ``SYMBOL-QUOTE``."""
     return F.concat(_col(symbol), F.lit("-" + quote))
