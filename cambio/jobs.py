@@ -26,7 +26,7 @@ from cambio.sources import history as history_store
 from cambio.sources import fetch as fetch_src
 from cambio.sources import jdbc as jdbc_store
 from cambio.sources import payloads as payload_src
-from cambio.sources.tables import read_table
+from cambio.sources.tables import read_table, table_path
 
 # Default parameters of the parameterised reports.
 AS_OF = dt.datetime(2024, 9, 1, 0, 0, 0)
@@ -62,6 +62,14 @@ def _stored_copy(spark: SparkSession, tables_dir: str, purpose: str) -> history_
     )
 
 
+def _target(spark: SparkSession, tables_dir: str) -> history_store.HistoryTable:
+    """A history table over the stored rows (read-only) with a fresh folder for appends."""
+    table = history_store.HistoryTable(
+        spark, fresh_dir(spark, "history"), base=(table_path(tables_dir, "quote_history"),)
+    )
+    return table.ensure()
+
+
 # -- cleaning of raw quote records -------------------------------------------------
 def dedup_first(spark: SparkSession, tables_dir: str) -> DataFrame:
     """First record of every pair and source time within each collection."""
@@ -173,14 +181,14 @@ def heavy_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
 # -- loads into the history table --------------------------------------------------
 def backfill_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Load all raw records at once; the rows appended, without ids."""
-    table = _stored_copy(spark, tables_dir, "history")
+    table = _target(spark, tables_dir)
     result = loading.load_records(table, _records(spark, tables_dir))
     return result.new_rows().select(*STORED_COLUMNS)
 
 
 def reload_same_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Load the same batch twice into one table; rows added by each load."""
-    table = _stored_copy(spark, tables_dir, "history")
+    table = _target(spark, tables_dir)
     records = _records(spark, tables_dir)
     first = loading.load_records(table, records).inserted
     second = loading.load_records(table, records).inserted
@@ -189,7 +197,7 @@ def reload_same_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def surrogate_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Checks on the ids a load gives: unique, above the stored ones, in load order."""
-    table = _stored_copy(spark, tables_dir, "history")
+    table = _target(spark, tables_dir)
     stored_max = table.max_id()
     result = loading.load_records(table, _records(spark, tables_dir))
     new = result.new_rows()
@@ -218,7 +226,7 @@ def load_stage_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def backfill_in_collection_order(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Load collection after collection; every row the iterations appended."""
-    table = _stored_copy(spark, tables_dir, "history")
+    table = _target(spark, tables_dir)
     base = table.max_id()
     loading.backfill_in_collection_order(table, _records(spark, tables_dir))
     return table.read().where(F.col("id") > F.lit(base)).select(*STORED_COLUMNS)
@@ -226,7 +234,7 @@ def backfill_in_collection_order(spark: SparkSession, tables_dir: str) -> DataFr
 
 def latest_quote_snapshot_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Latest quote per pair, kept by merging a backfill's new rows into a snapshot."""
-    table = _stored_copy(spark, tables_dir, "history")
+    table = _target(spark, tables_dir)
     snapshot = LatestSnapshot(spark, fresh_dir(spark, "latest-snapshot")).initialise(table.read())
     result = loading.load_records(table, _records(spark, tables_dir))
     return snapshot.merge(result.new_rows()).current()
@@ -234,7 +242,7 @@ def latest_quote_snapshot_merge(spark: SparkSession, tables_dir: str) -> DataFra
 
 def ensure_history_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ensure the table twice over stored rows; the table read back."""
-    table = _stored_copy(spark, tables_dir, "history")
+    table = _target(spark, tables_dir)
     table.ensure()
     table.ensure()
     return table.read()
@@ -268,7 +276,7 @@ def jdbc_history_load(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def load_quotes_end_to_end(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Landed payloads to new history rows; the rows appended, without ids."""
-    table = _stored_copy(spark, tables_dir, "history")
+    table = _target(spark, tables_dir)
     result = loading.load_payloads(
         table,
         _t(spark, tables_dir, "rate_payloads"),
@@ -281,7 +289,7 @@ def load_quotes_end_to_end(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def payload_load_stage_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per collection, the stage counts of the load from landed payloads."""
-    table = _stored_copy(spark, tables_dir, "history")
+    table = _target(spark, tables_dir)
     result = loading.load_payloads(
         table,
         _t(spark, tables_dir, "rate_payloads"),
@@ -429,7 +437,7 @@ def land_fetched_payloads(spark: SparkSession, tables_dir: str) -> DataFrame:
 def collect_and_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fetch, land and load one scheduled run; the history rows it appended."""
     landed = spark.read.parquet(_land(spark, tables_dir))
-    table = _stored_copy(spark, tables_dir, "history")
+    table = _target(spark, tables_dir)
     result = loading.load_payloads(
         table,
         fetch_src.as_payloads(landed, "fx"),

@@ -29,12 +29,27 @@ def _layout(df: DataFrame) -> DataFrame:
     return df.sortWithinPartitions("source_month", "pair", "collected_at")
 
 
+def _check_schema(found, where: str) -> None:
+    want = {f.name: f.dataType for f in HISTORY.fields}
+    have = {f.name: f.dataType for f in found.fields}
+    if any(have.get(name) != dtype for name, dtype in want.items()):
+        raise SchemaMismatch(f"{where}: expected {HISTORY.simpleString()}, "
+                             f"found {found.simpleString()}")
+
+
 class HistoryTable:
-    """A history table at ``path`` (any Hadoop-compatible URI)."""
+    """A history table at ``path`` (any Hadoop-compatible URI).
+
+    ``base`` lists read-only Parquet locations holding earlier history (an export, a
+    snapshot, another team's copy). They are read as part of the table and never
+    written: appends go to ``path`` only, so a load over a large base writes just its
+    new rows instead of copying what is stored.
+    """
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, base: tuple[str, ...] = ()):
         self.spark = spark
         self.path = path
+        self.base = tuple(base)
 
     # -- reading -----------------------------------------------------------------
     def exists(self) -> bool:
@@ -49,8 +64,11 @@ class HistoryTable:
             return None
 
     def read(self) -> DataFrame:
-        """The stored rows with the fixed schema."""
-        return self.spark.read.schema(HISTORY).parquet(self.path).select(*HISTORY_COLUMNS)
+        """The stored rows with the fixed schema: the base locations and the own folder."""
+        own = self.spark.read.schema(HISTORY).parquet(self.path).select(*HISTORY_COLUMNS)
+        for location in self.base:
+            own = self.spark.read.schema(HISTORY).parquet(location).select(*HISTORY_COLUMNS).unionByName(own)
+        return own
 
     def scan_months(self, first_month: dt.date, last_month: dt.date) -> DataFrame:
         """Rows whose source month lies in [first_month, last_month]; null months never match.
@@ -68,15 +86,12 @@ class HistoryTable:
         Repeating it changes nothing. An existing table with other columns or types raises
         :class:`SchemaMismatch` instead of being altered.
         """
+        for location in self.base:
+            _check_schema(self.spark.read.parquet(location).schema, location)
         if self.exists():
             found = self._found_schema()
-            if found is None:
-                return self
-            want = {f.name: f.dataType for f in HISTORY.fields}
-            have = {f.name: f.dataType for f in found.fields}
-            if any(have.get(name) != dtype for name, dtype in want.items()):
-                raise SchemaMismatch(f"{self.path}: expected {HISTORY.simpleString()}, "
-                                     f"found {found.simpleString()}")
+            if found is not None:
+                _check_schema(found, self.path)
             return self
         empty = self.spark.createDataFrame([], HISTORY)
         empty.write.mode("errorifexists").partitionBy("source_month").parquet(self.path)

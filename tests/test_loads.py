@@ -197,3 +197,15 @@ def test_payload_load_stage_counts_agree_with_the_load(spark):
         assert s["inserted"] == stored.get(at, 0)
         assert s["duplicates"] + s["valid"] <= s["extracted"] and s["inserted"] <= s["valid"]
         assert not (s["failed"] and s["inserted"])
+
+
+def test_loads_append_beside_a_read_only_base(spark):
+    d = data_dir("odd")
+    base_path = os.path.join(d, "quote_history.parquet")
+    before = os.stat(base_path).st_mtime
+    table = HistoryTable(spark, fresh_dir(spark, "layered"), base=(base_path,)).ensure()
+    stored = read_table(spark, d, "quote_history").count()
+    result = loading.load_records(table, read_table(spark, d, "quote_records"))
+    assert table.read().count() == stored + result.inserted
+    assert spark.read.parquet(table.path).count() == result.inserted
+    assert os.stat(base_path).st_mtime == before
