@@ -1,165 +1,140 @@
 """Token files: ids in a byte-aligned coding of variable length, in order of the documents.
 
-An id is stored as its rank by frequency in the whole corpus, in as few bytes as the rank
-needs, so the 256 most frequent ids take one byte. How many bytes each rank has stands apart,
-two bits each, in control bytes. A reader therefore looks up four lengths for a control byte
-in a table and gathers all ranks of many documents at once.
+An id is stored as its rank by frequency, in as few bytes as the rank needs, so the 256 most
+frequent ids take one byte. How many bytes each rank has stands apart, two bits each, in
+control bytes. A reader therefore looks up four lengths for a control byte in a table and
+gathers all ranks of many documents at once.
 
 The files are a Parquet table, written by Spark's own commit protocol so that lost executors
 leave no half files. Each file has a range of documents, in ascending order, and the names of
-the files are in the order of the ranges. Columns: ``part`` (number of the file), the key,
-``first`` (ids before the document in its file), ``n_tokens``, ``control`` and ``data``. The
-codebook beside them has the ids in order of rank.
+the files are in the order of the ranges. A row is a block of documents: ``part`` (number of
+the file), ``first`` (ids before the block in its file), the ``keys`` and ``counts`` of its
+documents, its ``codebook`` (ids by rank), ``control`` and ``data``. Ranks hold for one block,
+which bounds the memory of writers and readers and follows changes in the text.
 """
 
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cambio.llm.token_ids import tokenizer_column
-from cambio.session import fresh_dir, materialize
+from cambio.session import fresh_dir
 from cambio.sources.tables import read_table
 
+#: Ids after which a block ends.
+BLOCK_IDS = 2_000_000
 #: The lengths, less one, of the four ranks of each control byte, lowest bits first.
 LENGTHS = (np.arange(256)[:, None] >> np.array([0, 2, 4, 6])) & 3
 
 
-def binary_parts(content: bytes, ends: np.ndarray) -> pa.Array:
-    """Consecutive parts of ``content``, each up to its end, as one binary column."""
-    offsets = np.concatenate([[0], ends]).astype("<i8")
-    return pa.Array.from_buffers(pa.large_binary(), len(ends), [None, pa.py_buffer(offsets), pa.py_buffer(content)])
-
-
 def joined(column: pa.Array) -> bytes:
     """All values of a binary column in a row."""
     return b"".join(column.to_pylist())
 
 
-def _padded(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Where each rank's length stands when a document's lengths fill whole control bytes,
-    and where the documents' control bytes end."""
-    ends = np.cumsum(-(-counts // 4))
-    before = np.concatenate([[0], ends[:-1]]) * 4 - (np.cumsum(counts) - counts)
-    return np.arange(counts.sum()) + np.repeat(before, counts), ends
-
-
-def encode_ranks(ranks: np.ndarray, counts: np.ndarray) -> tuple[pa.Array, pa.Array]:
-    """Control and data bytes of documents that have so many of the ranks each."""
-    ranks = ranks.astype("<u4")
+def encode_ids(ids: np.ndarray) -> tuple[bytes, bytes, bytes]:
+    """The codebook, control bytes and data bytes of ids."""
+    counts = np.bincount(ids)
+    codebook = np.argsort(-counts, kind="stable")[: np.count_nonzero(counts)]
+    ranks = np.zeros(len(counts), "<u4")
+    ranks[codebook] = np.arange(len(codebook))
+    ranks = ranks[ids]
     lengths = (ranks > 0xFF).astype(np.uint8) + (ranks > 0xFFFF) + (ranks > 0xFFFFFF)
-    at, ends = _padded(counts)
-    slots = np.zeros(int(ends[-1]) * 4 if len(ends) else 0, np.uint8)
-    slots[at] = lengths
+    slots = np.zeros(-(-len(ranks) // 4) * 4, np.uint8)
+    slots[: len(ranks)] = lengths
     control = (slots.reshape(-1, 4) << np.array([0, 2, 4, 6], np.uint8)).sum(axis=1, dtype=np.uint8)
     data = ranks.view(np.uint8).reshape(-1, 4)[np.arange(4) <= lengths[:, None]]
-    total = np.concatenate([[0], np.cumsum(lengths + np.int64(1))])
-    return binary_parts(control.tobytes(), ends), binary_parts(data.tobytes(), total[np.cumsum(counts)])
+    return codebook.astype("<u4").tobytes(), control.tobytes(), data.tobytes()
 
 
-def decode_ranks(control: bytes, data: bytes, counts: np.ndarray) -> np.ndarray:
-    """The ranks of documents from their joined control and data bytes."""
-    at, _ = _padded(counts)
-    lengths = LENGTHS[np.frombuffer(control, np.uint8)].reshape(-1)[at]
+def decode_ids(codebook: bytes, control: bytes, data: bytes, count: int) -> np.ndarray:
+    """So many ids from what ``encode_ids`` has made."""
+    lengths = LENGTHS[np.frombuffer(control, np.uint8)].reshape(-1)[:count]
     starts = np.cumsum(lengths + 1) - lengths - 1
-    content = np.frombuffer(data + bytes(3), np.uint8)
+    content = np.frombuffer(data, np.uint8)
     ranks = content[starts].astype(np.uint32)
     for i in range(1, 4):
         longer = np.flatnonzero(lengths >= i)
         ranks[longer] |= content[starts[longer] + i].astype(np.uint32) << np.uint32(8 * i)
-    return ranks
-
-
-def ids_by_frequency(ids: DataFrame) -> np.ndarray:
-    """All ids in use, most frequent first; as many reach the driver as the vocabulary has."""
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(0, np.int64)
-        for batch in batches:
-            found = np.bincount(np.frombuffer(joined(batch["ids"]), "<u4"), minlength=len(total))
-            found[: len(total)] += total
-            total = found
-        used = np.flatnonzero(total)
-        yield pa.record_batch({"id": used, "n": total[used]})
-
-    counts = ids.select("ids").mapInArrow(count, "id long, n long").groupBy("id").agg(F.sum("n").alias("n"))
-    return np.array([row["id"] for row in counts.orderBy(F.desc("n"), "id").select("id").collect()], "<u4")
+    return np.frombuffer(codebook, "<u4")[ranks]
 
 
 @dataclass
 class TokenFiles:
-    """A written table of token files: its location, its key column and its codebook."""
+    """A written table of token files: where they are."""
 
     spark: SparkSession
     path: str
-    key: str
-    codebook: np.ndarray
 
     @classmethod
-    def write(cls, ids: DataFrame, key: str, path: str) -> TokenFiles:
-        """Writes the ``ids`` (binary) of each row in ascending order of ``key``, nulls first."""
-        codebook = ids_by_frequency(ids)
-        ranks = np.zeros(int(codebook.max(initial=0)) + 1, "<u4")
-        ranks[codebook] = np.arange(len(codebook))
-        shared = ids.sparkSession.sparkContext.broadcast(ranks)
-
-        def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def write(cls, docs: DataFrame, key: str, text: str, encode: Callable[[str], Column], path: str) -> TokenFiles:
+        """Writes the ids that ``encode`` gives for each text, in ascending order of ``key``.
+
+        Null keys come first. Rows that repeat a key follow each other. ``encode`` makes a
+        binary column of little-endian unsigned 32-bit integers.
+        """
+
+        def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             before = 0
             for batch in batches:
-                counts = np.array([len(x) // 4 for x in batch["ids"].to_pylist()], np.int64)
-                control, data = encode_ranks(shared.value[np.frombuffer(joined(batch["ids"]), "<u4")], counts)
-                first = before + np.cumsum(counts) - counts
-                before += int(counts.sum())
-                yield pa.record_batch({
-                    "part": batch["part"], key: batch[key], "first": first,
-                    "n_tokens": counts, "control": control.cast(pa.binary()), "data": data.cast(pa.binary()),
-                })
-
-        ordered = ids.select(key, "ids").repartitionByRange(key).sortWithinPartitions(key)
-        parts = ordered.select(F.spark_partition_id().alias("part"), key, "ids")
-        kind = ids.schema[key].dataType.simpleString()
-        schema = f"part int, `{key}` {kind}, first long, n_tokens long, control binary, data binary"
-        parts.mapInArrow(encode, schema).write.parquet(os.path.join(path, "tokens"))
-        book = ids.sparkSession.createDataFrame([(codebook.tobytes(),)], "ids binary")
-        book.write.parquet(os.path.join(path, "codebook"))
-        return cls.open(ids.sparkSession, path, key)
-
-    @classmethod
-    def open(cls, spark: SparkSession, path: str, key: str) -> TokenFiles:
-        """The files at a location, with the codebook that was written beside them."""
-        book = spark.read.parquet(os.path.join(path, "codebook")).first()["ids"]
-        return cls(spark, path, key, np.frombuffer(bytes(book), "<u4"))
-
-    def read(self) -> DataFrame:
-        """Each document's key, ``start`` (ids of all documents before it), ``n_tokens``, ``ids``."""
-        files = self.spark.read.parquet(os.path.join(self.path, "tokens"))
+                ids, i = batch["ids"].to_pylist(), 0
+                while i < len(ids):
+                    end, size = i, 0
+                    while end < len(ids) and size < BLOCK_IDS:
+                        size += len(ids[end]) // 4
+                        end += 1
+                    book, control, data = encode_ids(np.frombuffer(b"".join(ids[i:end]), "<u4"))
+                    keys = batch[key].slice(i, end - i)
+                    yield pa.record_batch({
+                        "part": batch["part"].slice(i, 1), "first": pa.array([before], pa.int64()),
+                        "keys": pa.ListArray.from_arrays(pa.array([0, len(keys)], pa.int32()), keys),
+                        "counts": pa.array([[len(x) // 4 for x in ids[i:end]]], pa.list_(pa.int64())),
+                        "codebook": pa.array([book], pa.binary()),
+                        "control": pa.array([control], pa.binary()), "data": pa.array([data], pa.binary()),
+                    })
+                    before, i = before + size, end
+
+        ordered = docs.select(key, text).repartitionByRange(key).sortWithinPartitions(key)
+        parts = ordered.select(F.spark_partition_id().alias("part"), key, encode(text).alias("ids"))
+        kind = docs.schema[key].dataType.simpleString()
+        schema = f"part int, first long, keys array<{kind}>, counts array<long>, codebook binary, control binary, data binary"
+        parts.mapInArrow(blocks, schema).write.parquet(path)
+        return cls(docs.sparkSession, path)
+
+    def read(self, key: str) -> DataFrame:
+        """Each document's ``key``, ``start`` (ids of all documents before it), ``n_tokens``, ``ids``."""
+        files = self.spark.read.parquet(self.path)
         earlier = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)  # a row for each file
-        totals = files.groupBy("part").agg(F.sum("n_tokens").alias("n"))
+        totals = files.groupBy("part").agg(F.sum(F.expr("aggregate(counts, 0L, (x, y) -> x + y)")).alias("n"))
         ahead = totals.select("part", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("ahead"))
-        shared = self.spark.sparkContext.broadcast(self.codebook)
-        key, kind = self.key, files.schema[self.key].dataType.simpleString()
+        kind = files.schema["keys"].dataType.elementType.simpleString()
 
-        def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                counts = np.asarray(batch["n_tokens"])
-                ids = shared.value[decode_ranks(joined(batch["control"]), joined(batch["data"]), counts)]
-                content = binary_parts(ids.tobytes(), np.cumsum(counts) * 4).cast(pa.binary())
-                yield pa.record_batch({**{x: batch[x] for x in ("part", key, "first", "n_tokens")}, "ids": content})
+                for i in range(batch.num_rows):
+                    counts = np.asarray(batch["counts"][i].values)
+                    ids = decode_ids(*(batch[x][i].as_py() for x in ("codebook", "control", "data")), int(counts.sum()))
+                    ends, content = np.cumsum(counts), ids.tobytes()
+                    parts = [content[4 * (end - count) : 4 * end] for end, count in zip(ends.tolist(), counts.tolist(), strict=True)]
+                    yield pa.record_batch({
+                        "part": pa.array([batch["part"][i].as_py()] * len(parts), pa.int32()), key: batch["keys"][i].values,
+                        "start": batch["first"][i].as_py() + ends - counts, "n_tokens": counts, "ids": pa.array(parts, pa.binary()),
+                    })
 
-        ids = files.mapInArrow(decode, f"part int, `{key}` {kind}, first long, n_tokens long, ids binary")
-        return ids.join(F.broadcast(ahead), "part").select(key, (F.col("first") + F.col("ahead")).alias("start"), "n_tokens", "ids")
+        found = files.mapInArrow(documents, f"part int, `{key}` {kind}, start long, n_tokens long, ids binary")
+        return found.join(F.broadcast(ahead), "part").select(key, (F.col("start") + F.col("ahead")).alias("start"), "n_tokens", "ids")
 
 
 def document_token_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Writes all documents as token files and returns where each stands, read from the files."""
-    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    encode = tokenizer_column(spark, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), end_id=2)
     docs = read_table(spark, tables_dir, "documents")
-    ids = docs.select("doc_id", tokenizer_column(spark, path, end_id=2)("text").alias("ids"))
-    files = TokenFiles.write(materialize(ids, "token-ids"), "doc_id", fresh_dir(spark, "token-files"))
-    return files.read().select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+    files = TokenFiles.write(docs, "doc_id", "text", encode, fresh_dir(spark, "token-files"))
+    return files.read("doc_id").select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
