@@ -1,6 +1,6 @@
 """Exact copies, found by sorting the contents.
 
-Sampled splitters range-partition the normalised texts, an external sort puts equal texts
+Sampled splitters range-partition the normalised texts by how they begin, an external sort puts equal texts
 next to each other, and neighbours are compared in full. To keep a text with very many copies
 from filling one task, its rows are dealt over a few runs by the hash of their key. Each run
 then reports its smallest key and its size, and runs of the same text, named by its digest,
@@ -16,6 +16,10 @@ from cambio.session import materialize
 from cambio.sources.tables import read_table
 
 
+#: Characters of a text that splitters have; the sort and the comparison take whole texts.
+LEAD = 64
+
+
 def one_spaced(text: Column) -> Column:
     """The text with every run of ASCII white space as one space; null counts as empty."""
     return F.regexp_replace(F.coalesce(text, F.lit("")), r"[ \t-\r]{2,}|[\t-\r]", " ")
@@ -31,19 +35,23 @@ def copy_groups(docs: DataFrame, key: str = "doc_id", text: str = "text") -> Dat
     runs = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     rows = docs.select(
         F.col(key), one_spaced(F.col(text)).alias("content"), F.pmod(F.xxhash64(key), F.lit(runs)).alias("run")
-    )
-    equal = Window.partitionBy("content", "run")
-    compared = rows.repartitionByRange("content", "run").select(
+    ).withColumn("lead", F.substring("content", 1, LEAD))
+    equal = Window.partitionBy("lead", "run", "content")
+    compared = rows.repartitionByRange("lead", "run").select(
         key,
+        "run",
         F.sha2("content", 256).alias("text_sha256"),
         F.row_number().over(equal.orderBy(F.asc_nulls_last(key))).alias("place"),
         F.count("*").over(equal).alias("run_size"),
     )
     compared = materialize(compared, "copies")
-    heads = compared.where("place = 1").groupBy("text_sha256")
-    groups = heads.agg(F.min(key).alias("keep_id"), F.sum("run_size").alias("group_size"))
+    same = Window.partitionBy("text_sha256")  # a row for each run
+    groups = compared.where("place = 1").select(
+        "text_sha256", "run", F.min(key).over(same).alias("keep_id"), F.sum("run_size").over(same).alias("group_size")
+    )
     kept = (F.col("place") == 1) & F.col(key).eqNullSafe(F.col("keep_id"))
-    return compared.join(groups, "text_sha256").select(key, "keep_id", "group_size", kept.alias("kept"), "text_sha256")
+    joined = compared.join(groups, ["text_sha256", "run"])
+    return joined.select(key, "keep_id", "group_size", kept.alias("kept"), "text_sha256")
 
 
 def document_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
