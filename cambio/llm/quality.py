@@ -12,7 +12,7 @@ smallest hashes of their keys), so the model costs the same for any corpus. Scor
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -34,7 +34,7 @@ FEATURE_BITS, LEAST_DOCUMENTS = 18, 6
 #: Log odds of one view count up to this.
 LIMIT = 10.0
 #: Texts looked at in one go.
-AT_ONCE = 500
+AT_ONCE = 250
 
 Features = tuple[np.ndarray, np.ndarray]  # positions of documents, and a feature that each has
 
@@ -82,6 +82,13 @@ _KINDS[65:91], _KINDS[48:58], _KINDS[10] = 1, 2, 4
 _KINDS[[x for x in range(33, 127) if not chr(x).isalnum() and chr(x) not in ".,'-"]] = 3
 
 
+def in_parts(view: Callable[[slice], Features], count: int) -> Features:
+    """A view of many texts, taken of a few at a time to bound the memory."""
+    found = [(i, view(slice(i, i + AT_ONCE))) for i in range(0, count, AT_ONCE)]
+    rows = np.concatenate([(part[0] + i).astype(np.int32) for i, part in found])
+    return rows, np.concatenate([part[1].astype(np.int32) for _, part in found])
+
+
 def scores(features: Features, weights: np.ndarray, count: int) -> np.ndarray:
     """The log odds of each document: the weights of its features and the bias at the end."""
     rows, slots = features
@@ -134,7 +141,10 @@ class QualityModel:
 
 def co_train(texts: list[str | None], names: list[list[str | None]], labels: np.ndarray) -> QualityModel:
     """A model from documents with the label 1 (good), 0 (bad) or -1 (unknown)."""
-    views = [word_view(texts), page_view(texts, names)]
+    views = [
+        in_parts(lambda part: word_view(texts[part]), len(texts)),
+        in_parts(lambda part: page_view(texts[part], [x[part] for x in names]), len(texts)),
+    ]
     known = np.flatnonzero(labels >= 0)
     held, taught = known[::5], np.setdiff1d(known, known[::5])
     unknown = np.flatnonzero(labels < 0)
