@@ -21,7 +21,7 @@ from cambio.operators import normalize
 from cambio.plans import diagnostics, loading, reports
 from cambio.plans.snapshot import LatestSnapshot
 from cambio.schemas import STORED_COLUMNS
-from cambio.session import fresh_dir
+from cambio.session import fresh_dir, materialize
 from cambio.sources import history as history_store
 from cambio.sources import fetch as fetch_src
 from cambio.sources import jdbc as jdbc_store
@@ -435,8 +435,16 @@ def land_fetched_payloads(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def collect_and_load(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Fetch, land and load one scheduled run; the history rows it appended."""
-    landed = spark.read.parquet(_land(spark, tables_dir))
+    """Fetch, land and load one scheduled run; the history rows it appended.
+
+    A collection with a request that failed stores nothing.
+    """
+    fetched = materialize(_fetched(spark, tables_dir), "fetched")
+    requests = _t(spark, tables_dir, "fetch_requests")
+    folder = fresh_dir(spark, "landed")
+    fetch_src.land_fetched(requests, fetched, folder, fresh_dir(spark, "failed-requests"))
+    failed = fetched.where(F.col("outcome") != fetch_src.OK).join(requests, "request_id")
+    landed = spark.read.parquet(folder).join(failed.select("collected_at").distinct(), "collected_at", "left_anti")
     table = _target(spark, tables_dir)
     result = loading.load_payloads(
         table,

@@ -18,6 +18,9 @@ from cambio import settings
 
 LATEST_COLUMNS = ["id", "pair", "name", "bid", "pct_change", "trend", "collected_at"]
 
+#: Times are ordered by their distance from here.
+EPOCH = "1970-01-01 00:00:00"
+
 
 def exact_mean(col: str, places: int = settings.REPORT_PLACES) -> Column:
     """Decimal mean of the non-null values, rounded half away from zero; null if none."""
@@ -89,10 +92,16 @@ def trend_distribution_by_pair(history: DataFrame) -> DataFrame:
     return history.groupBy("pair", "trend").agg(F.count(F.lit(1)).alias("n_quotes"))
 
 
+def _seconds_between(start: Column, end: Column) -> Column:
+    """Seconds from one zoneless time to another, whatever the session's time zone."""
+    zoneless = [x.cast("timestamp_ntz") for x in (start, end)]
+    return (zoneless[1] - zoneless[0]).cast("interval second").cast(DecimalType(20, 6))
+
+
 def _order_key(ts: str = "source_ts", tie: str = "id") -> Column:
     # One fixed-width decimal orders by time then id, so min_by/max_by stay hash-based.
-    micros = F.unix_micros(F.col(ts).cast("timestamp")).cast(DecimalType(38, 0))
-    return micros * F.lit(str(10 ** 19)).cast(DecimalType(38, 0)) + F.col(tie).cast(DecimalType(38, 0))
+    micros = _seconds_between(F.lit(EPOCH), F.col(ts)) * F.lit(10**6)
+    return micros.cast(DecimalType(38, 0)) * F.lit(str(10 ** 19)).cast(DecimalType(38, 0)) + F.col(tie).cast(DecimalType(38, 0))
 
 
 def daily_pair_summary(history: DataFrame) -> DataFrame:
@@ -135,10 +144,7 @@ def collection_sizes(history: DataFrame) -> DataFrame:
 
 def first_sighting_lag(history: DataFrame) -> DataFrame:
     """Per pair, seconds from source time to collection: count, min, max and mean."""
-    lag = (
-        F.unix_micros(F.col("collected_at").cast("timestamp"))
-        - F.unix_micros(F.col("source_ts").cast("timestamp"))
-    ).cast("double") / F.lit(1e6)
+    lag = _seconds_between(F.col("source_ts"), F.col("collected_at")).cast("double")
     rows = history.where(F.col("source_ts").isNotNull() & F.col("collected_at").isNotNull())
     return rows.withColumn("_lag", lag).groupBy("pair").agg(
         F.count(F.lit(1)).alias("n_quotes"),

@@ -16,13 +16,16 @@ def work_root(spark: SparkSession) -> str:
     """The shared folder the cluster names in ``spark.checkpoint.dir``.
 
     Jobs write their intermediate tables, ledgers and stream checkpoints below it, so
-    they survive the loss of any executor. When the setting is absent (a local session in
-    a test), a fresh temporary folder is created and registered as the checkpoint folder.
+    they survive the loss of any executor. When the setting is absent in a local session, a
+    fresh temporary folder is created and registered as the checkpoint folder. On a
+    cluster that is an error, since each machine would write to its own disk.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that the whole cluster shares")
         root = tempfile.mkdtemp(prefix="cambio-")
         spark.conf.set("spark.checkpoint.dir", root)
     if spark.sparkContext.getCheckpointDir() is None:

@@ -10,7 +10,7 @@ is applied in two places that share its rules:
   the same columns. Its output is landed at once, so a recomputation never calls again.
 
 Policy: a 200 with a JSON body ends ``ok``; a 200 with another body, or a 4xx other than
-429, ends ``error``. A 429 waits ``Retry-After`` seconds when it is an integer, the
+429, ends ``error``. A 429 waits ``Retry-After`` seconds when it is a 32-bit integer, the
 backoff when absent, and ends ``error`` otherwise. A 5xx or a network error waits the
 backoff. The backoff starts at ``INITIAL_BACKOFF_S`` and doubles after every wait. After
 ``MAX_ATTEMPTS`` attempts without a result (the last wait included), or when the answers
@@ -32,7 +32,7 @@ from pyspark.sql import functions as F
 
 from cambio import settings
 from cambio.operators.numbering import number_rows
-from cambio.sources.payloads import is_json_array, is_json_object
+from cambio.sources.payloads import is_json_value
 
 FETCH_RESULT = "request_id bigint, outcome string, attempts int, waits array<int>, body string"
 OK, ERROR, EXHAUSTED = "ok", "error", "exhausted"
@@ -41,12 +41,12 @@ OK, ERROR, EXHAUSTED = "ok", "error", "exhausted"
 def _step(acc: Column, r: Column, max_attempts: int) -> Column:
     """One answer applied to the fold state (done, outcome, attempts, waits, body, backoff)."""
     status, body, retry = r["status"], r["body"], r["retry_after"]
-    json_body = is_json_object(body) | is_json_array(body)
+    json_body = is_json_value(body)
     integer_retry = retry.rlike(r"^[0-9]+$")
     wait = (
         F.when(status.isNull() | ((status >= 500) & (status < 600)), acc["backoff"])
         .when((status == 429) & retry.isNull(), acc["backoff"])
-        .when((status == 429) & integer_retry, retry.cast("int"))
+        .when((status == 429) & integer_retry, retry.try_cast("int"))
     )
     outcome = (
         F.when((status == 200) & json_body, F.lit(OK))
@@ -72,14 +72,14 @@ def replay_fetch(
 ) -> DataFrame:
     """Outcome of every request under the retry policy, from its recorded answers.
 
-    Only the first ``max_attempts`` answers of a request can be used, so each group
-    holds at most that many small rows whatever the table holds beyond them.
+    Only the first ``max_attempts`` answers of a request are used, in the order of their
+    attempt numbers, which may have gaps.
     """
     used = (
-        responses.where(F.col("attempt") <= F.lit(max_attempts))
-        .dropDuplicates(["request_id", "attempt"])
+        responses.dropDuplicates(["request_id", "attempt"])
         .groupBy("request_id")
-        .agg(F.array_sort(F.collect_list(F.struct("attempt", "status", "retry_after", "body"))).alias("_answers"))
+        .agg(F.array_sort(F.collect_list(F.struct("attempt", "status", "retry_after", "body"))).alias("_all"))
+        .select("request_id", F.slice("_all", 1, max_attempts).alias("_answers"))
     )
     start = F.struct(
         F.lit(False).alias("done"),
@@ -112,7 +112,7 @@ def replay_fetch(
 def http_get(url: str, params: dict, timeout: int) -> tuple:
     """One GET: (status, Retry-After header, body); status None on a network error."""
     full = url + ("?" + urllib.parse.urlencode(params) if params else "")
-    req = urllib.request.Request(full, headers={"User-Agent": settings.USER_AGENT})
+    req = urllib.request.Request(full, headers={"User-Agent": settings.USER_AGENT, "Accept": "application/json"})
     try:
         with urllib.request.urlopen(req, timeout=timeout) as resp:
             return resp.status, resp.headers.get("Retry-After"), resp.read().decode("utf-8", "replace")
@@ -147,15 +147,13 @@ def fetch_one(
         status, retry_after, body = answer
         if status == 200:
             try:
-                doc = json.loads(body)
+                json.loads(body)
             except (TypeError, ValueError):
                 return ERROR, attempts, waits, None
-            if isinstance(doc, (dict, list)):
-                return OK, attempts, waits, body
-            return ERROR, attempts, waits, None
+            return OK, attempts, waits, body
         if status is None or 500 <= status < 600 or (status == 429 and retry_after is None):
             wait = backoff
-        elif status == 429 and retry_after.isascii() and retry_after.isdigit():
+        elif status == 429 and retry_after.isascii() and retry_after.isdigit() and int(retry_after) < 2**31:
             wait = int(retry_after)
         else:
             return ERROR, attempts, waits, None

@@ -13,6 +13,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 from pyspark.sql.utils import AnalysisException
 
 from cambio.operators.numbering import number_rows
@@ -91,6 +92,9 @@ class HistoryTable:
         if self.exists():
             found = self._found_schema()
             if found is not None:
+                # Folder names alone don't tell the type of the month: without any month it is read as text.
+                month = HISTORY["source_month"]
+                found = StructType([month if x.name == month.name else x for x in found])
                 _check_schema(found, self.path)
             return self
         empty = self.spark.createDataFrame([], HISTORY)
@@ -112,14 +116,13 @@ class HistoryTable:
 def write_partitioned_history(history: DataFrame, path: str) -> HistoryTable:
     """Write stored history laid out by source month, sorted by pair and collection time.
 
-    Repartitioning by month sends each month to one writer task, so a month is one file set
-    rather than one file per input partition; within it rows are sorted by pair and
-    collection time. No row is added, lost or changed.
+    Rows are dealt to ranges of month, pair and collection time, so a large month is written
+    by several tasks, and each file holds few pairs. No row is added, lost or changed.
     """
     spark = history.sparkSession
     (
         history.select(*HISTORY_COLUMNS)
-        .repartition("source_month")
+        .repartitionByRange("source_month", "pair", "collected_at")
         .sortWithinPartitions("source_month", "pair", "collected_at")
         .write.mode("errorifexists")
         .partitionBy("source_month")

@@ -20,19 +20,35 @@ MARKET_FIELDS = (
 MARKET_ITEM = "struct<id:string, " + ", ".join(f"{f}:string" for f in MARKET_FIELDS) + ">"
 
 
+#: A decimal number with an optional exponent, as JSON writes it or padded with blanks.
+NUMBER = r"^\s*[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)([eE][+-]?[0-9]+)?\s*$"
+
+
+def is_json_value(body="body") -> Column:
+    """True when the text is one complete JSON value with nothing after it.
+
+    JSON functions stop reading at the end of the first value, so the text is read as the
+    only element of an array instead.
+    """
+    text = F.col(body) if isinstance(body, str) else body
+    return F.coalesce(F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1, F.lit(False))
+
+
 def is_json_object(body="body") -> Column:
     """True when the text is one complete JSON object."""
-    return F.json_object_keys(F.col(body) if isinstance(body, str) else body).isNotNull()
+    text = F.col(body) if isinstance(body, str) else body
+    return F.json_object_keys(text).isNotNull() & is_json_value(text)
 
 
 def is_json_array(body="body") -> Column:
     """True when the text is one complete JSON array."""
-    return F.json_array_length(F.col(body) if isinstance(body, str) else body).isNotNull()
+    text = F.col(body) if isinstance(body, str) else body
+    return F.json_array_length(text).isNotNull() & is_json_value(text)
 
 
 def as_number(text: Column) -> Column:
     """A JSON number or numeric string as a double; null when absent or not numeric."""
-    return text.try_cast("double")
+    return F.when(text.rlike(NUMBER), text.try_cast("double"))
 
 
 def valid_date_text(text: Column) -> Column:

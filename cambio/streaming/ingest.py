@@ -20,7 +20,7 @@ from pyspark.sql.streaming import StreamingQuery
 from cambio.operators.normalize import FX, MARKET, extract_quotes, invalid_payloads, record_order
 from cambio.plans.loading import plan_backfill
 from cambio.sources.history import HistoryTable, assign_ids
-from cambio.session import path_exists
+from cambio.session import materialize, path_exists
 from cambio.streaming.state import batch_path
 
 STAGED = "staged"
@@ -49,9 +49,10 @@ def _apply(batch: DataFrame, batch_id: int, table: HistoryTable, root: str,
         ).drop(LANDING)
         numbered.write.mode("overwrite").parquet(staged)
     rows = spark.read.parquet(staged)
-    first = rows.agg(F.min("id")).first()[0]
-    if first is not None and table.max_id() < first:
-        table.append(rows)
+    # An append that was cut short may have left some of the rows; only the others are missing.
+    missing = materialize(rows.join(table.read().select("id"), "id", "left_anti"), "missing")
+    if not missing.isEmpty():
+        table.append(missing)
 
 
 def start_ingest_stream(
