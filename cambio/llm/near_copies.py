@@ -8,16 +8,17 @@
 4. Survivors are confirmed on the full sets of shingles.
 
 A family of copies would make a pair for each two of them, though a link between any two
-groups is enough to join them. So the first passes take from each bucket only the most
-similar pairs that would connect it, and confirm those. The last pass takes all surviving
-pairs between documents that are still apart, and so misses no link that joins documents.
-Buckets with very many sets are split into blocks, and each two blocks are compared by
-themselves.
+groups is enough to join them. So the first pass takes from each bucket only the most similar
+pairs that would connect it, and confirms those. The last pass sends the full sets to the
+buckets whose documents are still apart. There all survivors are confirmed in place, the most
+similar first, and only links that join something leave the task. It misses no such link, and
+documents just below the threshold make no table of pairs. Buckets with very many sets are
+split into blocks, and each two blocks are compared by themselves.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from math import comb
 
 import numpy as np
@@ -150,8 +151,25 @@ def surviving_pairs(sets: pa.Table, needed: list[int], threshold: float) -> tupl
     return np.concatenate([[], *lefts]).astype(int), np.concatenate([[], *rights]).astype(int), np.concatenate([[], *matches])
 
 
-def connecting(left: np.ndarray, right: np.ndarray, matches: np.ndarray, component: np.ndarray) -> list[int]:
-    """Of the pairs, the most similar ones that join all components that any of them join."""
+def similar(left: np.ndarray, right: np.ndarray, percent: int) -> bool:
+    """Whether two sets share so many percent of their union."""
+    shared = len(np.intersect1d(left, right, assume_unique=True))
+    return 100 * shared >= percent * (len(left) + len(right) - shared)
+
+
+def meeting_here(sets: pa.Table, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """Of the pairs, those that share no earlier band, so that each pair counts in one bucket."""
+    found = np.frombuffer(b"".join(sets["signature"].to_pylist()), np.uint32).reshape(-1, BANDS, BAND_HASHES)
+    here, band = np.ones(len(left), bool), sets["band"][0].as_py()
+    for earlier in range(band):
+        here &= (found[left, earlier] != found[right, earlier]).any(axis=1)
+    return here
+
+
+def connecting(
+    left: np.ndarray, right: np.ndarray, matches: np.ndarray, component: np.ndarray, holds: Callable[[int], bool] = lambda i: True
+) -> list[int]:
+    """Of the pairs that hold, the most similar ones that join all components that any of them join."""
     parent: dict[int, int] = {}
 
     def root(x: int) -> int:
@@ -162,41 +180,53 @@ def connecting(left: np.ndarray, right: np.ndarray, matches: np.ndarray, compone
     kept = []
     for i in np.argsort(-matches, kind="stable").tolist():
         a, b = root(int(component[left[i]])), root(int(component[right[i]]))
-        if a != b:
+        if a != b and holds(i):
             parent[a] = b
             kept.append(i)
     return kept
 
 
-def candidate_pairs(members: DataFrame, threshold: float, every: bool) -> DataFrame:
-    """Pairs ``a``, ``b`` of sets that share a bucket and may reach the threshold.
+def connecting_pairs(members: DataFrame, threshold: float, full: DataFrame | None = None) -> DataFrame:
+    """Pairs ``a``, ``b`` of sets that share a bucket and would connect its components.
 
-    ``members`` has a row for each set and bucket. Unless ``every``, only pairs that are needed
-    to connect the bucket's components.
+    ``members`` has a row for each set and bucket. Pairs may reach the threshold; with the
+    ``full`` sets (``id`` and sorted ``hashes``) they do, and none that joins anything is missing.
     """
-    needed = needed_matches(threshold)
+    needed, percent, exact = needed_matches(threshold), round(100 * threshold), full is not None
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for sets in groups_of(batches, ["bucket", "left", "right"]):
             left, right, matches = surviving_pairs(sets, needed, threshold)
-            if not every:
-                kept = connecting(left, right, matches, np.asarray(sets["component"]))
-                left, right = left[kept], right[kept]
+            component = np.asarray(sets["component"])
+            if exact:
+                here = meeting_here(sets, left, right)
+                left, right, matches = left[here], right[here], matches[here]
+                hashes = [np.frombuffer(x.as_buffer(), np.uint64) for x in sets["hashes"]]
+                kept = connecting(left, right, matches, component, lambda i: similar(hashes[left[i]], hashes[right[i]], percent))
+            else:
+                kept = connecting(left, right, matches, component)
+            left, right = left[kept], right[kept]
             if len(left):
                 ids = np.asarray(sets["id"])
                 yield pa.record_batch({"a": np.minimum(ids[left], ids[right]), "b": np.maximum(ids[left], ids[right])})
 
-    # A bucket of several blocks has a group for each two of them, and for each by itself.
+    # A bucket of several blocks has a group for each two of them, and for each by itself. To
+    # connect most of them, it is enough to compare each block with itself and the first.
     sizes = members.groupBy("bucket").agg(
         F.count("*").alias("size"), (F.min("component") != F.max("component")).alias("apart")
     )
     blocks = F.ceil(F.col("size") / BLOCK_SETS).cast("int")
     own = F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int")
     dealt = members.join(sizes.where("apart"), "bucket").withColumn("blocks", blocks).withColumn("own", own)
-    dealt = dealt.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-    dealt = dealt.select(
+    others = F.sequence(F.lit(0), F.col("blocks") - 1)
+    if not exact:
+        others = F.when(F.col("own") == 0, others).otherwise(F.array(F.lit(0), F.col("own")))
+    else:
+        dealt = dealt.join(full, "id")
+    dealt = dealt.withColumn("other", F.explode(others)).select(
         "bucket", F.least("own", "other").alias("left"), F.greatest("own", "other").alias("right"),
-        (F.col("own") > F.col("other")).alias("side"), "id", "component", "n_shingles", "signature",
+        (F.col("own") > F.col("other")).alias("side"), "band", "id", "component", "n_shingles", "signature",
+        *(["hashes"] if exact else []),
     )
     keys = ["bucket", "left", "right"]
     return dealt.repartition(*keys).sortWithinPartitions(*keys, "id").mapInArrow(compare, "a long, b long").distinct()
@@ -210,9 +240,7 @@ def confirmed(pairs: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
         for batch in batches:
             keep = []
             for left, right in zip(batch["left"], batch["right"], strict=True):
-                a, b = (np.frombuffer(x.as_buffer(), np.uint64) for x in (left, right))
-                shared = len(np.intersect1d(a, b, assume_unique=True))
-                keep.append(100 * shared >= percent * (len(a) + len(b) - shared))
+                keep.append(similar(*(np.frombuffer(x.as_buffer(), np.uint64) for x in (left, right)), percent))
             yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
     left = sets.select(F.col("id").alias("a"), F.col("hashes").alias("left"))
@@ -251,7 +279,7 @@ def near_copy_groups(
     filled = all_sets.where("n_shingles > 0")
     groups = materialize(filled.groupBy("digest").agg(F.min("id").alias("id")), "set-groups")
     distinct = filled.join(groups.select("id"), "id", "left_semi").dropDuplicates(["id"])
-    banded = distinct.select("id", F.explode("bands").alias("bucket"))
+    banded = distinct.select("id", F.posexplode("bands").alias("band", "bucket"))
     shared = banded.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1")
     members = materialize(banded.join(shared.select("bucket"), "bucket"), "buckets")
     ids = materialize(members.select("id").distinct(), "candidates")
@@ -260,9 +288,10 @@ def near_copy_groups(
 
     component = ids.select("id", F.col("id").alias("component"))
     links = None
-    for every in (False, False, True):
+    for last in (False, True):
         known = members.join(sketches.join(component, "id"), "id")
-        found = confirmed(materialize(candidate_pairs(known, threshold, every), "pairs"), sets, threshold)
+        pairs = materialize(connecting_pairs(known, threshold, sets if last else None), "pairs")
+        found = pairs if last else confirmed(pairs, sets, threshold)
         links = found if links is None else links.unionByName(found)
         links = materialize(links, "links")
         joined = connected(links).withColumnRenamed("node", "id")
