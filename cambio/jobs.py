@@ -303,18 +303,20 @@ def payload_load_stage_counts(spark: SparkSession, tables_dir: str) -> DataFrame
 # -- landed payloads ---------------------------------------------------------------
 def fiat_quotes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Quotes of every accepted fiat payload."""
-    rates = _t(spark, tables_dir, "rate_payloads")
-    inst = _t(spark, tables_dir, "instruments")
-    rejected = normalize.invalid_payloads(rates, rates.limit(0), inst)
-    return normalize.fiat_quotes(rates, inst, _t(spark, tables_dir, "pair_names"), rejected)
+    return normalize.fiat_quotes(
+        _t(spark, tables_dir, "rate_payloads"),
+        _t(spark, tables_dir, "instruments"),
+        _t(spark, tables_dir, "pair_names"),
+    )
 
 
 def market_quotes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Quotes of every accepted market payload."""
-    market = _t(spark, tables_dir, "market_payloads")
-    inst = _t(spark, tables_dir, "instruments")
-    rejected = normalize.invalid_payloads(market.limit(0), market, inst)
-    return normalize.market_quotes(market, inst, _t(spark, tables_dir, "pair_names"), rejected)
+    return normalize.market_quotes(
+        _t(spark, tables_dir, "market_payloads"),
+        _t(spark, tables_dir, "instruments"),
+        _t(spark, tables_dir, "pair_names"),
+    )
 
 
 def extract_quotes(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -7,7 +7,7 @@ kept so that the landing order defines the record order.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cambio import settings
@@ -16,8 +16,6 @@ from cambio.session import small_side
 from cambio.sources.payloads import (
     as_number,
     date_of,
-    is_json_array,
-    is_json_object,
     market_items,
     parse_rate_bodies,
     valid_date_text,
@@ -32,29 +30,17 @@ def configured(instruments: DataFrame, source: str) -> DataFrame:
     return instruments.where(F.col("source") == F.lit(source))
 
 
-def fx_symbol_list(instruments: DataFrame, max_symbols: int = 10_000) -> list[str]:
-    """Configured fiat symbols ordered by instrument id: the short configured list.
+def fx_symbols(instruments: DataFrame) -> Column:
+    """Configured fiat symbols in order of instrument id, as one array for every row.
 
-    The list is a parameter of every fiat request, so it is read once to the driver and
-    placed in the plan as a literal array; its length is checked.
+    A scalar subquery: the executors gather the list, and any plan that uses it gets the
+    same value, however long the list is.
     """
-    rows = (
-        configured(instruments, FX)
-        .select("instrument_id", "symbol")
-        .orderBy("instrument_id")
-        .limit(max_symbols + 1)
-        .collect()
-    )
-    if len(rows) > max_symbols:
-        raise ValueError(f"more than {max_symbols} configured fiat symbols")
-    return [r["symbol"] for r in rows]
-
+    entries = F.array_sort(F.collect_list(F.struct("instrument_id", "symbol")))
+    return configured(instruments, FX).agg(entries["symbol"].alias("symbols")).scalar()
 
-def _symbols_array(symbols: list[str]):
-    return F.array(*[F.lit(s) for s in symbols]) if symbols else F.array().cast("array<string>")
 
-
-def _rate_of(symbol) -> "F.Column":
+def _rate_of(symbol) -> Column:
     return as_number(F.try_element_at(F.col("rates"), symbol))
 
 
@@ -86,49 +72,40 @@ def unpivot_rates(rate_payloads: DataFrame, instruments: DataFrame) -> DataFrame
     The configured list is exploded inside each payload row, so a missing symbol shows up
     as a null rate rather than as no row, and codes outside the list give nothing.
     """
-    symbols = _symbols_array(fx_symbol_list(instruments))
-    parsed = parse_rate_bodies(rate_payloads).where("ok")
+    parsed = parse_rate_bodies(rate_payloads).where("ok").withColumn("symbols", fx_symbols(instruments))
     return parsed.select(
-        "payload_id", "rates", F.posexplode(symbols).alias("pos", "symbol")
+        "payload_id", "rates", F.posexplode("symbols").alias("pos", "symbol")
     ).select("payload_id", "symbol", F.col("pos").cast("int").alias("pos"), _rate_of(F.col("symbol")).alias("rate"))
 
 
-def _rate_rejections(rate_payloads: DataFrame, instruments: DataFrame) -> DataFrame:
-    symbols = _symbols_array(fx_symbol_list(instruments))
-    parsed = parse_rate_bodies(rate_payloads)
-    bad_rate = F.exists(symbols, lambda s: _rate_of(s).isNull())
+def checked_rates(rate_payloads: DataFrame, instruments: DataFrame) -> DataFrame:
+    """Each fiat payload decoded, with the configured ``symbols`` and the ``reason`` to reject it."""
+    parsed = parse_rate_bodies(rate_payloads, keep=("source", "collected_at"))
+    bad_rate = F.exists("symbols", lambda s: _rate_of(s).isNull())
     reason = (
         F.when(~F.col("ok"), F.lit("malformed"))
         .when(~valid_date_text(F.col("date_text")), F.lit("bad_date"))
         .when(bad_rate, F.lit("bad_rate"))
     )
-    return parsed.select("payload_id", reason.alias("reason"))
-
-
-def _market_rejections(market_payloads: DataFrame, instruments: DataFrame) -> DataFrame:
-    ids = small_side(configured(instruments, MARKET).select(F.col("instrument_id").alias("asset_id")))
-    items = market_items(market_payloads)
-    known = items.join(ids, "asset_id", "left_semi")
-    item_flags = (
-        items.where(F.col("asset_id").isNull())
-        .select("payload_id", F.lit(1).alias("_bad_item"), F.lit(0).alias("_bad_price"))
-        .unionByName(
-            known.where(F.col("current_price").isNull()).select(
-                "payload_id", F.lit(0).alias("_bad_item"), F.lit(1).alias("_bad_price")
-            )
-        )
-        .groupBy("payload_id")
-        .agg(F.max("_bad_item").alias("_bad_item"), F.max("_bad_price").alias("_bad_price"))
-    )
-    tagged = market_payloads.select("payload_id", is_json_array("body").alias("ok")).join(
-        item_flags, "payload_id", "left"
+    return parsed.withColumn("symbols", fx_symbols(instruments)).withColumn("reason", reason)
+
+
+def checked_items(market_payloads: DataFrame, instruments: DataFrame) -> DataFrame:
+    """Every market item with its configured ``symbol`` (or null) and what is wrong with it.
+
+    ``fault`` is ``malformed``, ``bad_item``, ``bad_price`` or null. A payload without items
+    keeps one row, without a position.
+    """
+    assets = small_side(
+        configured(instruments, MARKET).select(F.col("instrument_id").alias("asset_id"), "symbol")
     )
-    reason = (
+    items = market_items(market_payloads, keep=("source", "collected_at", "fetched_at"), every_payload=True)
+    fault = (
         F.when(~F.col("ok"), F.lit("malformed"))
-        .when(F.col("_bad_item") == 1, F.lit("bad_item"))
-        .when(F.col("_bad_price") == 1, F.lit("bad_price"))
+        .when(F.col("pos").isNotNull() & F.col("asset_id").isNull(), F.lit("bad_item"))
+        .when(F.col("symbol").isNotNull() & F.col("current_price").isNull(), F.lit("bad_price"))
     )
-    return tagged.select("payload_id", reason.alias("reason"))
+    return items.join(assets, "asset_id", "left").withColumn("fault", fault)
 
 
 def invalid_payloads(
@@ -141,25 +118,17 @@ def invalid_payloads(
     ``bad_item`` (an element without id), ``bad_price`` (a configured asset without a
     numeric price). Unknown assets are never checked and zero rates are valid here.
     """
-    fx = _rate_rejections(rate_payloads, instruments).join(
-        rate_payloads.select("payload_id", "source", "collected_at"), "payload_id"
-    )
-    mk = _market_rejections(market_payloads, instruments).join(
-        market_payloads.select("payload_id", "source", "collected_at"), "payload_id"
-    )
-    cols = ["payload_id", "source", "collected_at", "reason"]
-    return fx.select(*cols).unionByName(mk.select(*cols)).where(F.col("reason").isNotNull())
-
-
-def _accepted(payloads: DataFrame, rejected: DataFrame) -> DataFrame:
-    return payloads.join(rejected.select("payload_id"), "payload_id", "left_anti")
+    payload = ["payload_id", "source", "collected_at"]
+    fx = checked_rates(rate_payloads, instruments).select(*payload, "reason")
+    # By name, a bad item comes before a bad price.
+    mk = checked_items(market_payloads, instruments).groupBy(*payload).agg(F.min("fault").alias("reason"))
+    return fx.unionByName(mk).where(F.col("reason").isNotNull())
 
 
 def fiat_quotes(
     rate_payloads: DataFrame,
     instruments: DataFrame,
     pair_names: DataFrame,
-    rejected: DataFrame | None = None,
     quote: str = settings.QUOTE_CURRENCY,
 ) -> DataFrame:
     """One quote per accepted fiat payload and configured currency with a positive rate.
@@ -168,22 +137,14 @@ def fiat_quotes(
     at 4 places on the exact binary value. All four prices equal it and both changes are 0.
     The source time is midnight of the payload's date.
     """
-    if rejected is None:
-        rejected = invalid_payloads(rate_payloads, rate_payloads.limit(0), instruments)
-    accepted = _accepted(rate_payloads, rejected)
-    symbols = _symbols_array(fx_symbol_list(instruments))
-    parsed = accepted.select(
-        "payload_id",
-        "collected_at",
-        F.from_json("body", "struct<date:string, rates:map<string,string>>").alias("p"),
-    )
+    accepted = checked_rates(rate_payloads, instruments).where(F.col("reason").isNull())
     names = small_side(pair_names)
-    rows = parsed.select(
+    rows = accepted.select(
         "payload_id",
         "collected_at",
-        F.col("p.rates").alias("rates"),
-        date_of(F.col("p.date")).alias("rate_date"),
-        F.posexplode(symbols).alias("pos", "symbol"),
+        "rates",
+        date_of(F.col("date_text")).alias("rate_date"),
+        F.posexplode("symbols").alias("pos", "symbol"),
     ).select(
         "payload_id",
         F.col("pos").cast("int").alias("pos"),
@@ -231,7 +192,6 @@ def market_quotes(
     market_payloads: DataFrame,
     instruments: DataFrame,
     pair_names: DataFrame,
-    rejected: DataFrame | None = None,
     quote: str = settings.QUOTE_CURRENCY,
 ) -> DataFrame:
     """One quote per configured asset of each accepted market payload.
@@ -240,17 +200,9 @@ def market_quotes(
     zero, when absent, null or zero. The source time is the payload's fetch time, so a
     payload landed twice yields the same keys.
     """
-    if rejected is None:
-        rejected = invalid_payloads(market_payloads.limit(0), market_payloads, instruments)
-    accepted = _accepted(market_payloads, rejected)
-    assets = small_side(
-        configured(instruments, MARKET).select(
-            F.col("instrument_id").alias("asset_id"), "symbol"
-        )
-    )
-    items = market_items(accepted, keep=("collected_at", "fetched_at")).join(
-        assets, "asset_id", "inner"
-    )
+    payload = Window.partitionBy("payload_id")  # at most one page of items
+    checked = checked_items(market_payloads, instruments).withColumn("reason", F.min("fault").over(payload))
+    items = checked.where(F.col("reason").isNull() & F.col("symbol").isNotNull())
     names = small_side(pair_names)
     price = F.col("current_price")
     return (
@@ -281,7 +233,6 @@ def extract_quotes(
     market_payloads: DataFrame,
     instruments: DataFrame,
     pair_names: DataFrame,
-    rejected: DataFrame | None = None,
     quote: str = settings.QUOTE_CURRENCY,
 ) -> DataFrame:
     """Fiat then market quotes of every accepted payload; no write.
@@ -289,13 +240,21 @@ def extract_quotes(
     Ordering by ``collected_at``, ``source`` (fx first), ``payload_id`` and ``pos`` gives
     the record order used downstream; :func:`record_order` names it.
     """
-    if rejected is None:
-        rejected = invalid_payloads(rate_payloads, market_payloads, instruments)
-    fx = fiat_quotes(rate_payloads, instruments, pair_names, rejected, quote)
-    mk = market_quotes(market_payloads, instruments, pair_names, rejected, quote)
+    fx = fiat_quotes(rate_payloads, instruments, pair_names, quote)
+    mk = market_quotes(market_payloads, instruments, pair_names, quote)
     return fx.unionByName(mk)
 
 
+def unnamed_payloads(records: DataFrame) -> DataFrame:
+    """Fiat payloads with a quote whose pair has no display name, as rejected payloads.
+
+    Market quotes fall back to their pair code, but a fiat currency without a name is an
+    error in the configuration, and its collection must not be stored.
+    """
+    unnamed = records.where((F.col("source") == F.lit(FX)) & F.col("name").isNull())
+    return unnamed.select("payload_id", "source", "collected_at", F.lit("missing_name").alias("reason")).distinct()
+
+
 def record_order() -> list:
     """Order of extracted records within a collection: fx first, then payload, then pos."""
     return [

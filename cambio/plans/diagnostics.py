@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from cambio import settings
 from cambio.functions.quotes import pair_code
-from cambio.operators.normalize import FX, MARKET, fx_symbol_list
+from cambio.operators.normalize import FX, MARKET, configured
 from cambio.session import small_side
 from cambio.sources.payloads import date_of, parse_rate_bodies
 
@@ -83,17 +83,17 @@ def missing_fiat_quotes(
     clean: DataFrame, records: DataFrame, instruments: DataFrame, quote: str = settings.QUOTE_CURRENCY
 ) -> DataFrame:
     """Per non-null collection, the configured fiat pairs without a cleaned quote in it."""
-    fiat = sorted(f"{s}-{quote}" for s in fx_symbol_list(instruments))
-    wanted = F.array(*[F.lit(p) for p in fiat]) if fiat else F.array().cast("array<string>")
+    fiat = configured_pairs(configured(instruments, FX), quote)
+    wanted = fiat.agg(F.array_sort(F.collect_list("pair"))).scalar()
     present = (
-        clean.where(F.col("collected_at").isNotNull() & F.col("pair").isin(*fiat))
+        clean.where(F.col("collected_at").isNotNull())
+        .join(small_side(fiat), "pair", "left_semi")
         .groupBy("collected_at")
         .agg(F.collect_set("pair").alias("_have"))
     )
     collections = records.where(F.col("collected_at").isNotNull()).select("collected_at").distinct()
-    missing = F.array_sort(
-        F.array_except(wanted, F.coalesce(F.col("_have"), F.array().cast("array<string>")))
-    )
+    # What is left of the sorted list is sorted too.
+    missing = F.array_except(wanted, F.coalesce(F.col("_have"), F.array().cast("array<string>")))
     return (
         collections.join(present, "collected_at", "left")
         .select("collected_at", missing.alias("missing"))

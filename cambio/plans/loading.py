@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from cambio.operators.clean import clean_quotes, tag_cleaning
 from cambio.operators.conform import collection_failures, conform_to_history
 from cambio.operators.load import collection_order_default, drop_stored, plan_new_rows, stored_keys
-from cambio.operators.normalize import extract_quotes, invalid_payloads, record_order
+from cambio.operators.normalize import extract_quotes, invalid_payloads, record_order, unnamed_payloads
 from cambio.schemas import STORED_COLUMNS
 from cambio import session
 from cambio.sources.history import HistoryTable, assign_ids
@@ -147,15 +147,15 @@ def load_payloads(
     Payloads are validated, mapped to quote records (fiat before market within a
     collection), and loaded with a collection failing as a whole on any rejected payload.
     """
-    # Bodies are parsed once: the rejections and the extracted records are written to the
-    # work folder, and cleaning, failures and stage counts all read them from there.
+    # The rejections and the extracted records are written to the work folder, and cleaning,
+    # failures and stage counts all read them from there.
     rejected = session.materialize(
         invalid_payloads(rate_payloads, market_payloads, instruments), "rejected-payloads"
     )
     records = session.materialize(
-        extract_quotes(rate_payloads, market_payloads, instruments, pair_names, rejected),
-        "extracted",
+        extract_quotes(rate_payloads, market_payloads, instruments, pair_names), "extracted"
     )
+    rejected = rejected.unionByName(unnamed_payloads(records))
     return load_records(table, records, record_order(), collection_order, rejected, with_stages=True)
 
 

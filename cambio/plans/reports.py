@@ -230,18 +230,23 @@ def history_integrity_check(
     return stacked.agg(*[F.max(c).cast("long").alias(c) for c in names])
 
 
-def approx_bid_quantiles(history: DataFrame, accuracy: int = 2000) -> DataFrame:
+def approx_bid_quantiles(history: DataFrame, size: int = 2000) -> DataFrame:
     """Approximate median and 95th percentile of each pair's non-null bids.
 
-    Spark's quantile summary returns actual values, with a rank error of at most
-    ``n / accuracy``; ``accuracy`` 2000 keeps it well inside 1% of the pair's count.
+    Bids are sketched as whole millionths, so all 18 digits of a returned bid are exact. A
+    sketch of ``size`` 2000 keeps the rank error well inside 1% of the pair's count.
     """
-    q = F.percentile_approx("bid", [0.5, 0.95], accuracy)
+    millionths = (F.col("bid") * F.lit(10**6)).cast("bigint")
+
+    def bid_at(rank: float) -> Column:
+        value = F.kll_sketch_get_quantile_bigint("_sketch", F.lit(rank).cast("double"))
+        return (value.cast(DecimalType(18, 0)) / F.lit(10**6)).cast(DecimalType(18, 6))
+
     return (
         history.where(F.col("bid").isNotNull())
         .groupBy("pair")
-        .agg(F.count("bid").alias("n_bids"), q.alias("_q"))
-        .select("pair", "n_bids", F.col("_q")[0].alias("median_bid"), F.col("_q")[1].alias("p95_bid"))
+        .agg(F.count("bid").alias("n_bids"), F.kll_sketch_agg_bigint(millionths, size).alias("_sketch"))
+        .select("pair", "n_bids", bid_at(0.5).alias("median_bid"), bid_at(0.95).alias("p95_bid"))
     )
 
 

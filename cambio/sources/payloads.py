@@ -66,28 +66,34 @@ def date_of(text: Column) -> Column:
     return F.when(valid_date_text(text), F.try_to_date(F.substring(text, 1, 10), "yyyy-MM-dd"))
 
 
-def parse_rate_bodies(payloads: DataFrame) -> DataFrame:
+def parse_rate_bodies(payloads: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Fiat bodies as ``ok``, ``date_text`` and a code-to-rate map with text values."""
     parsed = F.from_json("body", RATE_BODY)
     ok = is_json_object("body")
     return payloads.select(
         "payload_id",
+        *keep,
         ok.alias("ok"),
         F.when(ok, parsed["date"]).alias("date_text"),
         F.when(ok, parsed["rates"]).alias("rates"),
     )
 
 
-def market_items(payloads: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+def market_items(payloads: DataFrame, keep: tuple[str, ...] = (), every_payload: bool = False) -> DataFrame:
     """One row per element of each complete JSON array body, ``pos`` from 0.
 
     Elements are first split as raw JSON text, so a non-object element becomes an item
     without id instead of nulling the whole array. Numeric fields are doubles from numbers
-    or numeric strings; zero stays zero here.
+    or numeric strings; zero stays zero here. With ``every_payload``, one without elements
+    keeps a row of nulls, and ``ok`` says whether the body is a complete array.
     """
-    arrays = payloads.where(is_json_array("body")).select(
-        "payload_id", *keep, F.posexplode(F.from_json("body", "array<string>")).alias("pos", "_raw")
-    )
+    ok, elements = is_json_array("body"), F.from_json("body", "array<string>")
+    if every_payload:
+        explode = F.posexplode_outer(F.when(F.col("ok"), elements))
+        arrays = payloads.withColumn("ok", ok).select("payload_id", *keep, "ok", explode.alias("pos", "_raw"))
+        keep = (*keep, "ok")
+    else:
+        arrays = payloads.where(ok).select("payload_id", *keep, F.posexplode(elements).alias("pos", "_raw"))
     item = F.from_json("_raw", MARKET_ITEM)
     return arrays.select(
         "payload_id",

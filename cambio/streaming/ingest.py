@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from cambio.operators.normalize import FX, MARKET, extract_quotes, invalid_payloads, record_order
+from cambio.operators.normalize import FX, MARKET, extract_quotes, invalid_payloads, record_order, unnamed_payloads
 from cambio.plans.loading import plan_backfill
 from cambio.sources.history import HistoryTable, assign_ids
 from cambio.session import materialize, path_exists
@@ -36,9 +36,9 @@ def _apply(batch: DataFrame, batch_id: int, table: HistoryTable, root: str,
         market = batch.where(F.col("source") == F.lit(MARKET))
         rejected = invalid_payloads(rates, market, instruments)
         landing = batch.groupBy("collected_at").agg(F.min("payload_id").alias(LANDING))
-        records = extract_quotes(rates, market, instruments, pair_names, rejected).join(
-            landing, "collected_at"
-        )
+        quotes = materialize(extract_quotes(rates, market, instruments, pair_names), "extracted")
+        rejected = rejected.unionByName(unnamed_payloads(quotes))
+        records = quotes.join(landing, "collected_at")
         order = F.col(LANDING).asc()
         plan = plan_backfill(
             records, table.read(), record_order(), order, rejected, keep=(LANDING,)

@@ -88,6 +88,13 @@ def test_lookups_are_broadcast(spark):
             assert "payload_id" in line
 
 
+def test_extraction_reads_each_payload_table_once(spark):
+    plan = executed_plan(jobs.extract_quotes(spark, data_dir("sf0.001")))
+    for table in ("rate_payloads", "market_payloads"):
+        scans = [line for line in plan.splitlines() if "FileScan" in line and table in line]
+        assert len(scans) == 1
+
+
 def test_month_scan_prunes_partitions(spark):
     df = jobs.pruned_history_scan(spark, data_dir("sf0.001"))
     plan = executed_plan(df)

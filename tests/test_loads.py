@@ -90,7 +90,7 @@ def test_payload_load_equals_backfill_of_its_records(spark):
     rates, market = read_table(spark, d, "rate_payloads"), read_table(spark, d, "market_payloads")
     inst, names = read_table(spark, d, "instruments"), read_table(spark, d, "pair_names")
     rejected = invalid_payloads(rates, market, inst)
-    records = extract_quotes(rates, market, inst, names, rejected).join(
+    records = extract_quotes(rates, market, inst, names).join(
         rejected.select("collected_at"), "collected_at", "left_anti"
     )
     order = [F.col("collected_at").asc(), F.when(F.col("source") == "fx", 0).otherwise(1).asc(),
