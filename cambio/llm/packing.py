@@ -143,25 +143,29 @@ def pack(pieces: DataFrame, capacity: int) -> DataFrame:
     return reduce(DataFrame.unionByName, [*done, materialize(ends, "packed")]).where("sequence_id >= 0")
 
 
-def token_pieces(docs: DataFrame, tokenizer_path: str, end_id: int, capacity: int, key: str = "doc_id", text: str = "text") -> DataFrame:
+def token_pieces(
+    docs: DataFrame, tokenizer_path: str, end_id: int, capacity: int, keys: tuple[str, ...] = ("doc_id",), text: str = "text"
+) -> DataFrame:
     """The token ids of every text and an end id, cut where they exceed ``capacity``.
 
-    A row for each piece: the key, ``piece`` (from 0), ``start`` (ids before it), ``length``
+    A row for each piece: the keys, ``piece`` (from 0), ``start`` (ids before it), ``length``
     and ``ids`` as binary of little-endian unsigned 32-bit integers. A null or empty text is
     a piece of the end id alone.
     """
-    ids = docs.select(key, tokenizer_column(docs.sparkSession, tokenizer_path, end_id)(F.col(text)).alias("ids"))
+    ids = docs.select(*keys, tokenizer_column(docs.sparkSession, tokenizer_path, end_id)(F.col(text)).alias("ids"))
     cuts = F.sequence(F.lit(0), (F.octet_length("ids") / 4 - 1).cast("int"), F.lit(capacity))
-    cut = ids.select(key, "ids", F.posexplode(cuts).alias("piece", "start"))
+    cut = ids.select(*keys, "ids", F.posexplode(cuts).alias("piece", "start"))
     cut = cut.withColumn("ids", F.substring("ids", F.col("start") * 4 + 1, F.lit(capacity * 4)))
     length = (F.octet_length("ids") / 4).cast("long")
-    return cut.select(key, "piece", F.col("start").cast("long"), length.alias("length"), "ids")
+    return cut.select(*keys, "piece", F.col("start").cast("long"), length.alias("length"), "ids")
 
 
-def pack_documents(docs: DataFrame, tokenizer_path: str, end_id: int = 1, capacity: int = 4096) -> DataFrame:
-    """The place of every piece of every document, with a checksum of its ids."""
-    pieces = token_pieces(docs, tokenizer_path, end_id, capacity)
-    narrow = pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"))
+def pack_documents(
+    docs: DataFrame, tokenizer_path: str, end_id: int = 1, capacity: int = 4096, keys: tuple[str, ...] = ("doc_id",)
+) -> DataFrame:
+    """The place of every piece of every document, with its keys and a checksum of its ids."""
+    pieces = token_pieces(docs, tokenizer_path, end_id, capacity, keys)
+    narrow = pieces.select(*keys, "piece", "start", "length", F.crc32("ids").alias("ids_crc32"))
     return pack(narrow, capacity)
 
 

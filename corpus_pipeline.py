@@ -21,38 +21,53 @@ from cambio.sources.tables import read_table
 PASSAGE_BYTES = 200
 
 
+def numbered(docs: DataFrame) -> DataFrame:
+    """``docs`` with a ``row_id`` that is unique even where ``doc_id`` repeats or is null.
+
+    Numbers follow ``doc_id``, null last, and are written once, so that they stay the same.
+    Rows that have them already keep them.
+    """
+    if "row_id" in docs.columns:
+        return docs
+    ordered = docs.withColumn("row_id", F.monotonically_increasing_id()).orderBy(F.asc_nulls_last("doc_id"), "row_id")
+    return materialize(ordered.withColumn("row_id", F.monotonically_increasing_id()), "numbered")
+
+
 def only(docs: DataFrame, decisions: DataFrame) -> DataFrame:
-    """The rows of ``docs`` whose ``doc_id`` is ``kept``. Of rows that repeat an id, one stays."""
-    kept = materialize(decisions.where("kept").select("doc_id"), "kept")
-    rows = docs.join(small_side(kept), docs["doc_id"].eqNullSafe(kept["doc_id"]), "left_semi")
-    repeated = docs.groupBy("doc_id").count().where("count > 1").limit(1).count()
-    return rows.dropDuplicates(["doc_id"]) if repeated else rows
+    """The rows of ``docs`` whose ``row_id`` is ``kept``."""
+    kept = materialize(decisions.where("kept").select("row_id"), "kept")
+    return docs.join(small_side(kept), "row_id", "left_semi").select(docs.columns)
 
 
 def good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that the quality classifier accepts."""
-    return only(docs, quality.score_documents(docs, read_table(spark, sf_dir, "labels")))
+    """Documents that the quality classifier accepts. A label holds for all rows with its ``doc_id``."""
+    docs = numbered(docs)
+    labels = read_table(spark, sf_dir, "labels").join(docs.select("doc_id", "row_id"), "doc_id").drop("doc_id")
+    return only(docs, quality.score_documents(docs, labels, key="row_id"))
 
 
 def without_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The document with the smallest id of each group of equal texts."""
-    return only(docs, exact_copies.copy_groups(docs))
+    docs = numbered(docs)
+    return only(docs, exact_copies.copy_groups(docs, key="row_id"))
 
 
 def without_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group that shares 80 percent of its runs of five words."""
-    return only(docs, near_copies.near_copy_groups(docs))
+    docs = numbered(docs)
+    return only(docs, near_copies.near_copy_groups(docs, key="row_id"))
 
 
 def without_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without passages that also occur elsewhere; those that had nothing else go."""
-    cut = repeated_text.cut_repeats(docs, PASSAGE_BYTES)
+    cut = repeated_text.cut_repeats(numbered(docs), PASSAGE_BYTES, key="row_id")
     return cut.withColumn("n_chars", F.char_length("text").cast(docs.schema["n_chars"].dataType))
 
 
 def packed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The place of every piece of every document in sequences of 4096 tokens."""
-    return packing.pack_documents(docs, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    return packing.pack_documents(numbered(docs), path, keys=("doc_id", "row_id"))
 
 
 STAGES: list[tuple[str, Callable[[SparkSession, DataFrame, str], DataFrame]]] = [
