@@ -11,7 +11,8 @@ two copies of a long string always share a sampled suffix, at about one in eight
    last scan goes over all levels and leaves the beginnings that occur more than once.
 2. Around suffixes with such a beginning, all windows that picked them are compared in full
    length. These windows overlap each other, so the first and the last repeated one say which
-   bytes they cover together.
+   bytes they cover together. A task compares all surroundings of one beginning; where there
+   are too many for that, their windows become rows that are counted over the cluster.
 3. Covered bytes are cut out of the texts.
 """
 
@@ -22,10 +23,11 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
+from cambio import settings
 from cambio.llm.near_copies import groups_of
 from cambio.llm.word_hashes import mixed, run_hashes
 from cambio.session import materialize, small_side
@@ -37,7 +39,7 @@ HEAD = 32
 BATCHES = 4
 #: Bytes sampled in one go. Longer texts are cut into overlapping pieces.
 PIECE_BITS = 20
-#: Different surroundings of one suffix that a task compares; more are shared out by hash.
+#: Different surroundings of one beginning that a task compares; windows of more are counted as rows.
 SURROUNDINGS = 20_000
 
 _BYTES = mixed(np.arange(1, 257, dtype=np.uint64))
@@ -119,26 +121,27 @@ class SuffixLevels:
         return self._merged(*[table for _, table in self.levels]).where("n > 1").select("head")
 
 
+def windows(contents: list[bytes], length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """All strings of ``length`` bytes: their hashes, the position of the content, and their starts in it."""
+    sizes = np.array([len(x) for x in contents])
+    counts = sizes - length + 1
+    values = _BYTES[np.frombuffer(b"".join(contents), np.uint8)]
+    row = np.repeat(np.arange(len(counts)), counts)
+    place = np.arange(len(row)) - np.repeat(np.cumsum(counts) - counts, counts)
+    starts = place + (np.cumsum(sizes) - sizes)[row]
+    return run_hashes(values, starts, starts + length), row, place
+
+
 def repeated_windows(groups: Iterator[pa.Table], length: int) -> Iterator[pa.RecordBatch]:
     """For each surrounding, its first and last repeated window, counted from its start.
 
     A group has the different surroundings of one beginning; ``copies`` says how often each
-    occurs. Of a group that is shared out, only windows of the part's own hashes count.
+    occurs.
     """
 
     def found(tables: list[pa.Table]) -> pa.RecordBatch:
         table = pa.concat_tables(tables)
-        contents = table["around"].to_pylist()
-        sizes = np.array([len(x) for x in contents])
-        counts = sizes - length + 1
-        values = _BYTES[np.frombuffer(b"".join(contents), np.uint8)]
-        row = np.repeat(np.arange(len(counts)), counts)
-        place = np.arange(len(row)) - np.repeat(np.cumsum(counts) - counts, counts)
-        starts = place + (np.cumsum(sizes) - sizes)[row]
-        hashes = run_hashes(values, starts, starts + length)
-        parts, part = np.asarray(table["parts"])[row], np.asarray(table["part"])[row]
-        own = (hashes % parts.astype(np.uint64)).astype(np.int64) == part
-        hashes, row, place = hashes[own], row[own], place[own]
+        hashes, row, place = windows(table["around"].to_pylist(), length)
         order = np.argsort(hashes, kind="stable")
         equal = hashes[order][1:] == hashes[order][:-1]
         again = np.zeros(len(hashes), bool)
@@ -162,10 +165,31 @@ def repeated_windows(groups: Iterator[pa.Table], length: int) -> Iterator[pa.Rec
         yield found(kept)
 
 
+def counted_windows(surroundings: DataFrame, length: int) -> DataFrame:
+    """What ``repeated_windows`` finds, for any number of surroundings of one beginning.
+
+    Each window is one row, and rows are counted by beginning and hash over the cluster.
+    """
+
+    def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for i in range(0, batch.num_rows, 1000):
+                part = batch.slice(i, 1000)
+                hashes, row, place = windows(part["around"].to_pylist(), length)
+                own = {x: part[x].take(pa.array(row)) for x in ("head", "around_hash", "copies")}
+                yield pa.record_batch({**own, "window": hashes.view(np.int64), "place": place})
+
+    rows = surroundings.mapInArrow(hashed, "head long, around_hash long, copies long, window long, place long")
+    rows = materialize(rows, "windows")
+    again = rows.groupBy("head", "window").agg(F.sum("copies").alias("n")).where("n > 1").select("head", "window")
+    found = rows.join(small_side(materialize(again, "repeated-windows")), ["head", "window"])
+    return found.groupBy("around_hash").agg(F.min("place").alias("first"), F.max("place").alias("last"))
+
+
 def repeated_spans(docs: DataFrame, length: int) -> DataFrame:
     """For each ``id`` with repeated strings: ``spans``, the starts and ends of covered bytes.
 
-    ``docs`` has ``id`` and ``content`` (binary). Spans may overlap.
+    ``docs`` has ``id`` and ``content`` (binary). Spans that touch are one.
     """
 
     def sample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -185,19 +209,23 @@ def repeated_spans(docs: DataFrame, length: int) -> DataFrame:
     members = materialize(members.withColumn("around_hash", F.xxhash64("head", "around")), "surroundings")
     distinct = members.groupBy("head", "around_hash", "around").agg(F.count("*").alias("copies"))
     many = members.groupBy("head").agg(F.approx_count_distinct("around_hash").alias("n")).where(F.col("n") > SURROUNDINGS)
-    parts = F.coalesce(F.ceil(F.col("n") / SURROUNDINGS), F.lit(1)).cast("long")
-    shared = distinct.join(small_side(many), "head", "left").withColumn("parts", parts).drop("n")
-    shared = shared.withColumn("part", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)))
+    many = small_side(materialize(many.select("head"), "frequent"))
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        yield from repeated_windows(groups_of(batches, ["head", "part"]), length)
+        yield from repeated_windows(groups_of(batches, ["head"]), length)
 
-    sorted_groups = shared.repartition("head", "part").sortWithinPartitions("head", "part")
+    sorted_groups = distinct.join(many, "head", "left_anti").repartition("head").sortWithinPartitions("head")
     found = sorted_groups.mapInArrow(compare, "around_hash long, first long, last long")
-    found = found.groupBy("around_hash").agg(F.min("first").alias("first"), F.max("last").alias("last"))
-    span = F.struct((F.col("low") + F.col("first")).alias("start"), (F.col("low") + F.col("last") + length).alias("end"))
-    spans = members.select("id", "low", "around_hash").join(found, "around_hash")
-    return materialize(spans.groupBy("id").agg(F.collect_list(span).alias("spans")), "spans")
+    if not many.isEmpty():
+        found = found.unionByName(counted_windows(distinct.join(many, "head", "left_semi"), length))
+    start, end = (F.col("low") + F.col("first")).alias("start"), (F.col("low") + F.col("last") + length).alias("end")
+    spans = members.select("id", "low", "around_hash").join(found, "around_hash").select("id", start, end)
+    rows = Window.partitionBy("id").orderBy("start").rowsBetween
+    before = F.max("end").over(rows(Window.unboundedPreceding, -1))
+    spans = spans.withColumn("apart", F.when(F.col("start") <= before, 0).otherwise(1))
+    spans = spans.withColumn("run", F.sum("apart").over(rows(Window.unboundedPreceding, 0)))
+    spans = spans.groupBy("id", "run").agg(F.min("start").alias("start"), F.max("end").alias("end"))
+    return materialize(spans.groupBy("id").agg(F.collect_list(F.struct("start", "end")).alias("spans")), "spans")
 
 
 def without_repeats(docs: DataFrame, length: int = 200, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -212,29 +240,28 @@ def without_repeats(docs: DataFrame, length: int = 200, key: str = "doc_id", tex
     others = F.struct(F.lit(0).alias("_"), *[x for x in docs.columns if x not in (key, text)])
     rows = docs.select(F.col(key).cast("long").alias("id"), content.alias("content"), others.alias("rest"))
     spans = repeated_spans(rows.drop("rest"), length)
+    if (spans.agg(F.sum(F.size("spans"))).first()[0] or 0) <= settings.BROADCAST_MAX_ROWS:
+        spans = F.broadcast(spans)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             kept, removed, runs = [], [], []
             for content, spans in zip(batch["content"].to_pylist(), batch["spans"].to_pylist(), strict=True):
-                end, gone, count, parts = 0, 0, 0, []
+                end, gone, parts = 0, 0, []
                 for span in sorted(spans or [], key=lambda x: x["start"]):
-                    if span["start"] > end or not count:
-                        parts.append(content[end : span["start"]])
-                        count += 1
-                        end = span["start"]
-                    gone += max(0, span["end"] - end)
-                    end = max(end, span["end"])
+                    parts.append(content[end : span["start"]])
+                    end = span["end"]
+                    gone += end - span["start"]
                 kept.append(b"".join([*parts, content[end:]]))
                 removed.append(gone)
-                runs.append(count)
+                runs.append(len(parts))
             yield pa.record_batch({
                 key: batch["id"], "n_bytes": pa.array([len(x) for x in batch["content"].to_pylist()], pa.int64()),
                 "n_removed": pa.array(removed, pa.int64()), "n_spans": pa.array(runs, pa.int64()), "kept": pa.array(kept, pa.binary()),
                 "rest": batch["rest"],
             })
 
-    joined = rows.join(small_side(spans), "id", "left")
+    joined = rows.join(spans, "id", "left")
     rest = rows.schema["rest"].dataType.simpleString()
     return joined.mapInArrow(cut, f"`{key}` long, n_bytes long, n_removed long, n_spans long, kept binary, rest {rest}")
 

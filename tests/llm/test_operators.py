@@ -108,9 +108,9 @@ def test_shards_are_gapless_and_growth_moves_into_the_new_one(spark):
     assert all(400 < len(x) < 600 for x in slots.values())
 
 
-def test_repeated_text_equals_brute_force(docs):
-    length, want, counts = 60, set(), Counter()
-    contents = {i: (text or "").encode() for i, text in TEXTS}
+def plainly_without_repeats(texts, length):
+    want, counts = set(), Counter()
+    contents = {i: (text or "").encode() for i, text in texts}
     for content in contents.values():
         counts.update(content[i : i + length] for i in range(len(content) - length + 1))
     for i, content in contents.items():
@@ -120,11 +120,44 @@ def test_repeated_text_equals_brute_force(docs):
                 covered[start : start + length] = [True] * length
         runs = sum(x and not y for x, y in zip(covered, [False, *covered], strict=False))
         want.add((i, len(content), sum(covered), runs, bytes(x for x, gone in zip(content, covered, strict=True) if not gone)))
+    return want
+
+
+def test_repeated_text_equals_brute_force(docs):
+    length = 60
+    want = plainly_without_repeats(TEXTS, length)
     found = repeated_text.without_repeats(docs, length).select("doc_id", "n_bytes", "n_removed", "n_spans", "kept")
     assert {(*row[:4], bytes(row[4])) for row in found.collect()} == want
     assert repeated_text.cut_repeats(docs, length).columns == docs.columns
 
 
+def test_no_task_compares_all_surroundings_of_a_frequent_string(spark, monkeypatch):
+    random, line, most = np.random.default_rng(3), "a line that stands in all of these made-up texts, ", 20
+    texts = []
+    for i in range(200):
+        before, after = ("".join(random.choice(list("abcdefgh "), 80)) for _ in range(2))
+        texts.append((i, before + line + after))
+        if i % 10 == 0:  # the same but for the ends, so that some windows are repeated
+            texts.append((1000 + i, f"{i}" + before[20 + i // 10 :] + line + after[: i // 5]))
+    compare = repeated_text.repeated_windows
+
+    def watched(groups, length):
+        def small():
+            for group in groups:
+                assert group.num_rows <= 2 * most
+                yield group
+
+        return compare(small(), length)
+
+    monkeypatch.setattr(repeated_text, "SURROUNDINGS", most)
+    monkeypatch.setattr(repeated_text, "repeated_windows", watched)
+    found = repeated_text.without_repeats(spark.createDataFrame(texts, "doc_id long, text string"), 60)
+    found = found.select("doc_id", "n_bytes", "n_removed", "n_spans", "kept")
+    want = plainly_without_repeats(texts, 60)
+    assert any(removed for _, _, removed, _, _ in want)
+    assert {(*row[:4], bytes(row[4])) for row in found.collect()} == want
+
+
 def test_near_copies_equal_brute_force(spark, docs):
     base = [f"w{i}" for i in range(80)]
     changed = [(100 + i, " ".join([*base[:i], "new", *base[i + 1 :]])) for i in range(0, 80, 4)]
