@@ -8,8 +8,8 @@ whatever the length of the piece, and positions whose pair has changed since the
 queued are skipped. A piece of a million bytes therefore costs little more per byte than a
 word does.
 
-Words repeat, so each Python worker remembers the ids of those it met, up to a fixed
-number of short ones.
+Words repeat, so each Python worker remembers the ids of those it met lately, within a bounded
+amount of memory. Texts are encoded and decoded a few megabytes at a time, in one worker a task.
 """
 
 from __future__ import annotations
@@ -23,11 +23,12 @@ from collections.abc import Iterator
 from heapq import heappop, heappush
 
 import numpy as np
-import pandas as pd
-import regex
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cambio.llm.batches import by_text_size
+from cambio.llm.word_memory import PieceMemory
 from cambio.sources.tables import read_table
 
 #: Cuts contractions, words, numbers, punctuation and white space apart.
@@ -41,8 +42,6 @@ WORD_PATTERN = f"[{SPACE}]*[^{SPACE}]+|[{SPACE}]+"
 #: Ranks that share a leaf of the bitmap, as a power of two.
 LEAF_BITS = 8
 LEAF_MASK = (1 << LEAF_BITS) - 1
-#: Words and pieces that a worker remembers, and the most characters they have.
-CACHED_TEXTS, CACHED_LENGTH = 1_000_000, 48
 
 
 def parse_ranks(vocabulary: bytes) -> dict[bytes, int]:
@@ -117,32 +116,14 @@ def merge_bytes(piece: bytes, ranks: dict[bytes, int]) -> list[int]:
     return ids
 
 
-class TextIds(dict):
-    """Short texts to their ids as little-endian unsigned 32-bit integers, filled on demand."""
-
-    def __init__(self, ranks: dict[bytes, int], pattern: str):
-        self.ranks = ranks
-        self.pieces = regex.compile(pattern).findall
-
-    def __missing__(self, text: str) -> bytes:
-        pieces = self.pieces(text)
-        if len(pieces) > 1:
-            ids = b"".join([self[piece] for piece in pieces])
-        elif pieces:
-            ids = array("I", merge_bytes(pieces[0].encode(), self.ranks)).tobytes()
-        else:
-            ids = b""
-        if len(text) <= CACHED_LENGTH:
-            if len(self) >= CACHED_TEXTS:
-                self.clear()  # frequent ones come back at once
-            self[text] = ids
-        return ids
-
-
 @functools.lru_cache(maxsize=2)
-def text_ids(vocabulary: bytes, pattern: str) -> TextIds:
-    """The worker's memory of words under one vocabulary, kept from task to task."""
-    return TextIds(parse_ranks(vocabulary), pattern)
+def text_ids(vocabulary: bytes, pattern: str) -> PieceMemory:
+    """The worker's memory of words under one vocabulary, kept from task to task.
+
+    Ids are little-endian unsigned 32-bit integers.
+    """
+    ranks = parse_ranks(vocabulary)
+    return PieceMemory(lambda piece: array("I", merge_bytes(piece.encode(), ranks)).tobytes(), pattern)
 
 
 @functools.lru_cache(maxsize=2)
@@ -151,47 +132,28 @@ def id_bytes(vocabulary: bytes) -> dict[int, bytes]:
     return {rank: token for token, rank in parse_ranks(vocabulary).items()}
 
 
-def encoder(spark: SparkSession, vocabulary_path: str):
-    """A column function: texts to ids, as binary of little-endian unsigned 32-bit integers.
+def encode_documents(docs: DataFrame, vocabulary_path: str, text: str = "text") -> DataFrame:
+    """``docs`` without its text but with ``ids``, and ``decoded``, the text's bytes again.
 
-    A null or empty text has no ids. Strings that look like special tokens are plain text.
+    Ids are little-endian unsigned 32-bit integers. A null or empty text has none. Strings that
+    look like special tokens are plain text. Every row stays a row, repeated ones too, and texts
+    may have any length. Columns of ``docs`` named ``ids`` or ``decoded`` are replaced.
     """
     with open(vocabulary_path, "rb") as file:
-        shared = spark.sparkContext.broadcast(file.read())
+        shared = docs.sparkSession.sparkContext.broadcast(file.read())
+    rest = [x for x in docs.columns if x not in (text, "ids", "decoded")]
 
-    @F.pandas_udf("binary")
-    def encode(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    def code(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ids_of = text_ids(shared.value, SPLIT_PATTERN).__getitem__
-        words = re.compile(WORD_PATTERN).findall
-        for batch in texts:
-            yield pd.Series([b"".join(map(ids_of, words(text or ""))) for text in batch], dtype=object)
-
-    return encode
-
-
-def decoder(spark: SparkSession, vocabulary_path: str):
-    """A column function: ids as ``encoder`` gives them back to the bytes of the text."""
-    with open(vocabulary_path, "rb") as file:
-        shared = spark.sparkContext.broadcast(file.read())
-
-    @F.pandas_udf("binary")
-    def decode(ids: Iterator[pd.Series]) -> Iterator[pd.Series]:
         bytes_of = id_bytes(shared.value).__getitem__
-        for batch in ids:
-            yield pd.Series([b"".join(map(bytes_of, np.frombuffer(x or b"", "<u4").tolist())) for x in batch], dtype=object)
-
-    return decode
-
-
-def encode_documents(docs: DataFrame, vocabulary_path: str, text: str = "text") -> DataFrame:
-    """``docs`` without its text but with ``ids``, and ``decoded``, the text's bytes again.
+        words = re.compile(WORD_PATTERN).findall
+        for batch in by_text_size(batches, text):
+            ids = [b"".join(map(ids_of, words(x or ""))) for x in batch[text].to_pylist()]
+            decoded = [b"".join(map(bytes_of, np.frombuffer(x, "<u4").tolist())) for x in ids]
+            yield pa.record_batch({**{x: batch[x] for x in rest}, "ids": pa.array(ids, pa.binary()), "decoded": pa.array(decoded, pa.binary())})
 
-    Every row stays a row, repeated ones too. Columns of ``docs`` named ``ids`` or
-    ``decoded`` are replaced.
-    """
-    spark = docs.sparkSession
-    ids = docs.withColumn("ids", encoder(spark, vocabulary_path)(F.col(text)))
-    return ids.withColumn("decoded", decoder(spark, vocabulary_path)("ids")).drop(text)
+    schema = docs.select(*(F.col(f"`{x}`") for x in rest)).schema.add("ids", "binary").add("decoded", "binary")
+    return docs.select(*(F.col(f"`{x}`") for x in [*rest, text])).mapInArrow(code, schema)
 
 
 def bpe_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -4,9 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
+import regex
+
 #: Characters of the longest text that is remembered, and texts in each of the two halves. At
-#: about 200 bytes each, both halves take up to 60 MB.
-LENGTH, HALF = 48, 150_000
+#: about 200 bytes each, both halves take up to 140 MB.
+LENGTH, HALF = 48, 350_000
 
 
 class WordMemory(dict):
@@ -30,3 +32,22 @@ class WordMemory(dict):
                 self.clear()
             self[text] = found
         return found
+
+
+class PieceMemory(WordMemory):
+    """A ``WordMemory`` for tokenizers that cut words by a pattern and encode each piece alone.
+
+    Rare words often have common pieces, so ``make`` is only asked for pieces.
+    """
+
+    def __init__(self, make: Callable[[str], bytes], pattern: str, half: int = HALF):
+        super().__init__(self.of_pieces, half)
+        self.of_piece = make
+        self.pieces = regex.compile(pattern).findall
+
+    def of_pieces(self, text: str) -> bytes:
+        """What all pieces of a text give, in a row."""
+        pieces = self.pieces(text)
+        if len(pieces) > 1:
+            return b"".join([self[piece] for piece in pieces])
+        return self.of_piece(text) if text else b""
