@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from cambio.llm.batches import by_text_size, contents
 from cambio.llm.word_hashes import BLOCK, mixed, run_hashes
-from cambio.session import materialize
+from cambio.session import materialize, small_side
 from cambio.sources.tables import read_table
 
 #: Words in the longest phrase, how often a phrase must occur, and phrases listed by language.
@@ -105,10 +105,7 @@ def frequent_pairs(docs: DataFrame, least: int) -> np.ndarray:
 
 
 def counted_windows(docs: DataFrame, least: int) -> DataFrame:
-    """How often each padded window occurs: ``lang``, a column for each word, ``n``.
-
-    Rows with a ``word`` say which word a hash in the first column stands for instead.
-    """
+    """How often each padded window occurs: ``lang``, a column for each word, ``n``."""
     bits = docs.sparkSession.sparkContext.broadcast(frequent_pairs(docs, least))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -128,23 +125,28 @@ def counted_windows(docs: DataFrame, least: int) -> DataFrame:
             _, first, counts = np.unique(whole, return_index=True, return_counts=True)
             columns = {name: column[first].view(np.int64) for name, column in zip(_COLUMNS, lead, strict=True)}
             owners = pa.array(words.texts[first])
-            yield pa.record_batch({"lang": pa.array(names, pa.string()).take(owners), **columns, "n": counts, "word": pa.nulls(len(first), pa.string())})
-            used = np.flatnonzero(goes_on | np.append(False, goes_on[:-1])[: len(goes_on)])
-            hashes, first = np.unique(words.hashes[used], return_index=True)
-            spans = zip(words.starts[used[first]].tolist(), words.ends[used[first]].tolist(), strict=True)
-            none = {name: np.zeros(len(first), np.int64) for name in _COLUMNS[1:]}
-            yield pa.record_batch({
-                "lang": pa.nulls(len(first), pa.string()), _COLUMNS[0]: hashes.view(np.int64), **none, "n": np.zeros(len(first), np.int64),
-                "word": pa.array([words.content[a:b] for a, b in spans], pa.binary()).cast(pa.string()),
-            })
+            yield pa.record_batch({"lang": pa.array(names, pa.string()).take(owners), **columns, "n": counts})
+
+    return docs.mapInArrow(count, f"lang string, {', '.join(f'{x} long' for x in _COLUMNS)}, n long")
+
+
+def spelled(docs: DataFrame, hashes: DataFrame) -> DataFrame:
+    """The ``word`` that each hash ``w1`` stands for."""
+
+    def words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in by_text_size(batches):
+            found = Words(contents(batch))
+            distinct, first = np.unique(found.hashes, return_index=True)
+            spans = zip(found.starts[first].tolist(), found.ends[first].tolist(), strict=True)
+            texts = pa.array([found.content[a:b] for a, b in spans], pa.binary()).cast(pa.string())
+            yield pa.record_batch({"w1": distinct.view(np.int64), "word": texts})
 
-    schema = f"lang string, {', '.join(f'{x} long' for x in _COLUMNS)}, n long, word string"
-    return materialize(docs.mapInArrow(count, schema), "windows")
+    return docs.mapInArrow(words, "w1 long, word string").join(small_side(hashes), "w1", "left_semi").dropDuplicates(["w1"])
 
 
 def phrase_counts(windows: DataFrame, least: int) -> DataFrame:
     """The frequent phrases of each ``lang``: ``words`` (hashes) and ``f``; no words for all words."""
-    rolled = windows.where("word is null").rollup("lang", *_COLUMNS).agg(F.sum("n").alias("f"), F.grouping_id().alias("left_out"))
+    rolled = windows.rollup("lang", *_COLUMNS).agg(F.sum("n").alias("f"), F.grouping_id().alias("left_out"))
     size = LONGEST - F.bit_count("left_out")  # the columns left out are the last ones
     phrases = rolled.where(f"left_out < {2 ** (LONGEST + 1) - 1}").withColumn("size", size.cast("int"))
     padded = F.expr(f"size > 0 and element_at(array({', '.join(_COLUMNS)}), greatest(size, 1)) = 0")
@@ -174,11 +176,10 @@ def uncovered(phrases: DataFrame, scores: DataFrame, covered: int) -> DataFrame:
     return scores.join(most, ["lang", "words"], "left").where(~F.coalesce(inside, F.lit(False))).drop("longer")
 
 
-def best(phrases: DataFrame, words: DataFrame, listed: int) -> DataFrame:
+def best(phrases: DataFrame, docs: DataFrame, listed: int) -> DataFrame:
     """The first phrases of each language by score, occurrences and text.
 
     A language may have very many, so parts of it are ranked first and only their best go on.
-    ``words`` says which ``word`` a hash ``w1`` stands for.
     """
     order = [F.desc("score"), F.desc("a")]
     part = F.pmod(F.xxhash64("words"), F.lit(RANKED_APART))
@@ -186,9 +187,11 @@ def best(phrases: DataFrame, words: DataFrame, listed: int) -> DataFrame:
         ranked = phrases.withColumn("rank", F.rank().over(Window.partitionBy(*groups).orderBy(*order)))
         phrases = ranked.where(F.col("rank") <= listed).drop("rank")
     phrases = materialize(phrases, "best-phrases")
-    spelled = phrases.select("lang", "words", F.posexplode("words").alias("at", "w1")).join(words, "w1")
+    parts = phrases.select("lang", "words", F.posexplode("words").alias("at", "w1"))
+    hashes = materialize(parts.select("w1").distinct(), "phrase-words")
+    parts = parts.join(materialize(spelled(docs, hashes), "spelled-words"), "w1")
     text = F.array_join(F.transform(F.array_sort(F.collect_list(F.struct("at", "word"))), lambda x: x["word"]), " ")
-    phrases = phrases.join(spelled.groupBy("lang", "words").agg(text.alias("phrase")), ["lang", "words"])
+    phrases = phrases.join(parts.groupBy("lang", "words").agg(text.alias("phrase")), ["lang", "words"])
     rank = F.row_number().over(Window.partitionBy("lang").orderBy(*order, "phrase"))
     return phrases.withColumn("rank", rank.cast("long")).where(F.col("rank") <= listed)
 
@@ -209,12 +212,10 @@ def collocations(
     a worker's memory. An empty table gives an empty one, and other columns are ignored.
     """
     texts = docs.select(F.col(text).alias("text"), F.col(lang).alias("lang"))
-    windows = counted_windows(texts, least)
-    phrases = materialize(phrase_counts(windows, least), "phrases")
+    phrases = materialize(phrase_counts(counted_windows(texts, least), least), "phrases")
     totals = phrases.where("size = 0").select("lang", F.col("f").alias("n"))
     found = uncovered(phrases, scored(phrases), covered)
-    words = windows.where("word is not null").select("w1", "word").dropDuplicates(["w1"])
-    return best(found, words, listed).join(totals, "lang").select("lang", "rank", "phrase", "a", "l", "r", "n", F.col("score").cast("long").alias("score"))
+    return best(found, texts, listed).join(totals, "lang").select("lang", "rank", "phrase", "a", "l", "r", "n", F.col("score").cast("long").alias("score"))
 
 
 def document_collocations(spark: SparkSession, tables_dir: str) -> DataFrame:
