@@ -26,12 +26,12 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import sentencepiece
+import tiktoken
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from cambio.llm.batches import by_text_size
-from cambio.llm.byte_bpe import WORD_PATTERN
+from cambio.llm.byte_bpe import SPLIT_PATTERN, parse_ranks
 from cambio.llm.word_memory import WordMemory
 from cambio.session import materialize
 from cambio.sources.tables import read_table
@@ -81,20 +81,18 @@ def shared_ends(a: np.ndarray, b: np.ndarray, piece: int = PIECE) -> tuple[np.nd
 
 
 class ByteTokens:
-    """A byte-level vocabulary of the ``tokenizers`` library; its entries have a letter for each byte."""
+    """A byte-level vocabulary from a file of merge ranks."""
 
     def __init__(self, content: bytes):
-        tokenizer = Tokenizer.from_buffer(content)
-        tokenizer.encode_special_tokens = True  # their strings in a text are plain text
-        self.lengths = np.zeros(tokenizer.get_vocab_size(), np.int64)
-        for token, i in tokenizer.get_vocab().items():
+        ranks = parse_ranks(content)
+        self.lengths = np.zeros(max(ranks.values()) + 1, np.int64)
+        for token, i in ranks.items():
             self.lengths[i] = len(token)
-        self.known = WordMemory(lambda word: array("I", tokenizer.encode(word, add_special_tokens=False).ids).tobytes())
-        self.words = re.compile(WORD_PATTERN).findall
+        self.ids = tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
 
     def encode(self, text: str) -> bytes:
         """The ids of a text as little-endian unsigned 32-bit integers."""
-        return b"".join(map(self.known.__getitem__, self.words(text)))
+        return array("I", self.ids(text)).tobytes()
 
 
 class PieceTokens:
@@ -208,30 +206,37 @@ def align_documents(docs: DataFrame, byte_path: str, piece_path: str, key: str =
     return docs.select(F.col(key).alias("key"), F.col(text).alias("text")).mapInArrow(tokens, schema).withColumnRenamed("key", key)
 
 
+@functools.lru_cache(maxsize=4)
+def digits(largest: int) -> np.ndarray:
+    """Each number up to ``largest`` in decimal letters, after zeros and before a comma."""
+    numbers, width = np.arange(largest + 1), len(str(largest))
+    letters = np.full((largest + 1, width + 1), ord(","), np.uint8)
+    for i in range(width):
+        power = 10 ** (width - 1 - i)
+        letters[:, i] = np.where((numbers >= power) | (power == 1), numbers // power % 10 + ord("0"), 0)
+    return letters
+
+
 def written_groups(found: Aligned) -> tuple[np.ndarray, np.ndarray]:
     """All groups as ASCII text, and the bytes up to the end of each text.
 
     Ids are decimal numbers with commas between them, a bar parts the two sides of a group, and
     a semicolon ends it.
     """
-    width = 10
     a_sizes, b_sizes = np.diff(found.a_groups, prepend=0), np.diff(found.b_groups, prepend=0)
     a_places = np.arange(len(found.a)) + np.repeat(found.b_groups - b_sizes, a_sizes)
     b_places = np.arange(len(found.b)) + np.repeat(found.a_groups, b_sizes)
-    ids = np.zeros(len(found.a) + len(found.b), np.int64)
+    ids = np.zeros(len(found.a) + len(found.b), np.uint32)
     ids[a_places], ids[b_places] = found.a, found.b
-    letters = np.zeros((len(ids), width + 1), np.uint8)
-    rest = ids
-    for i in range(width - 1, -1, -1):
-        letters[:, i] = np.where((rest > 0) | (i == width - 1), rest % 10 + ord("0"), 0)
-        rest = rest // 10
-        if not rest.any():
-            break
-    letters[:, width] = ord(",")
+    numbers = digits(int(ids.max(initial=0)))
+    width = numbers.shape[1] - 1
+    letters = numbers[ids]
     letters[a_places[found.a_groups - 1], width] = ord("|")
     letters[b_places[found.b_groups - 1], width] = ord(";")
-    ends = np.append(0, np.cumsum((letters > 0).sum(axis=1)))
-    return letters[letters > 0], ends[found.a_texts + found.b_texts]
+    used = letters.reshape(-1)
+    used = used[used > 0]
+    stops = np.flatnonzero((used < ord("0")) | (used > ord("9"))) + 1  # one after each id
+    return used, np.append(0, stops)[found.a_texts + found.b_texts]
 
 
 def link_table(docs: DataFrame, byte_path: str, piece_path: str, key: str, text: str) -> DataFrame:
@@ -318,5 +323,5 @@ def alignment_summary(docs: DataFrame, byte_path: str, piece_path: str, key: str
 def document_alignments(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How a byte-level and a piece vocabulary fit on every document."""
     folder = os.environ["TOKENIZER_DIR"]
-    paths = (os.path.join(folder, x) for x in ("byte_bpe_50k.json", "piece_bpe_32k.model"))
+    paths = (os.path.join(folder, x) for x in ("byte_bpe_50k.tiktoken", "piece_bpe_32k.model"))
     return alignment_summary(read_table(spark, tables_dir, "documents"), *paths)

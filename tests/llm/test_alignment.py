@@ -13,7 +13,8 @@ from tokenizers import Tokenizer
 from cambio.llm import alignment
 from tests.llm.conftest import TEXTS
 
-PATHS = [os.path.join(os.environ["TOKENIZER_DIR"], x) for x in ("byte_bpe_50k.json", "piece_bpe_32k.model")]
+FOLDER = os.environ["TOKENIZER_DIR"]
+PATHS = [os.path.join(FOLDER, x) for x in ("byte_bpe_50k.tiktoken", "piece_bpe_32k.model")]
 
 #: Made-up texts that tokenizers treat specially: the mark for spaces, strings of special tokens,
 #: runs of spaces and characters without a token of their own.
@@ -48,7 +49,7 @@ def plain_groups(text, first, second):
 
 def test_alignment_equals_a_plain_merge(spark):
     texts = TEXTS + ODD
-    first = Tokenizer.from_file(PATHS[0])
+    first = Tokenizer.from_file(os.path.join(FOLDER, "byte_bpe_50k.json"))  # the same vocabulary
     first.encode_special_tokens = True
     second = sentencepiece.SentencePieceProcessor(model_file=PATHS[1])
     groups = [(i, plain_groups(text, first, second)) for i, text in texts]
