@@ -21,15 +21,17 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cambio.llm.token_ids import tokenizer_column
+from cambio.llm.batches import by_text_size
+from cambio.llm.byte_bpe import SPLIT_PATTERN
+from cambio.llm.token_ids import text_encoder
 from cambio.session import fresh_dir
 from cambio.sources.tables import read_table
 
-#: Ids after which a block ends.
-BLOCK_IDS = 2_000_000
+#: Ids after which a block ends, and bytes of text that are encoded in one go.
+BLOCK_IDS, BLOCK_TEXT = 2_000_000, 1 << 20
 #: The lengths, less one, of the four ranks of each control byte, lowest bits first.
 LENGTHS = (np.arange(256)[:, None] >> np.array([0, 2, 4, 6])) & 3
 
@@ -74,35 +76,45 @@ class TokenFiles:
     path: str
 
     @classmethod
-    def write(cls, docs: DataFrame, key: str, text: str, encode: Callable[[str], Column], path: str) -> TokenFiles:
+    def write(cls, docs: DataFrame, key: str, text: str, encode: Callable[[list[str | None]], list[bytes]], path: str) -> TokenFiles:
         """Writes the ids that ``encode`` gives for each text, in ascending order of ``key``.
 
-        Null keys come first. Rows that repeat a key follow each other. ``encode`` makes a
-        binary column of little-endian unsigned 32-bit integers.
+        Null keys come first. Rows that repeat a key follow each other. ``encode`` runs in tasks
+        and gives little-endian unsigned 32-bit integers. Texts are encoded a few at a time, so
+        only one very long text, or the ids of one block, have to fit in a worker's memory.
         """
 
         def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            before = 0
-            for batch in batches:
-                ids, i = batch["ids"].to_pylist(), 0
-                while i < len(ids):
-                    end, size = i, 0
-                    while end < len(ids) and size < BLOCK_IDS:
-                        size += len(ids[end]) // 4
-                        end += 1
-                    book, control, data = encode_ids(np.frombuffer(b"".join(ids[i:end]), "<u4"))
-                    keys = batch[key].slice(i, end - i)
-                    yield pa.record_batch({
-                        "part": batch["part"].slice(i, 1), "first": pa.array([before], pa.int64()),
-                        "keys": pa.ListArray.from_arrays(pa.array([0, len(keys)], pa.int32()), keys),
-                        "counts": pa.array([[len(x) // 4 for x in ids[i:end]]], pa.list_(pa.int64())),
-                        "codebook": pa.array([book], pa.binary()),
-                        "control": pa.array([control], pa.binary()), "data": pa.array([data], pa.binary()),
-                    })
-                    before, i = before + size, end
+            part, before = 0, 0
+            keys: list[pa.Array] = []
+            ids: list[bytes] = []
+
+            def block() -> pa.RecordBatch:
+                counts = [len(x) // 4 for x in ids]
+                book, control, data = encode_ids(np.frombuffer(b"".join(ids), "<u4"))
+                own = pa.concat_arrays(keys)
+                return pa.record_batch({
+                    "part": pa.array([part], pa.int32()), "first": pa.array([before], pa.int64()),
+                    "keys": pa.ListArray.from_arrays(pa.array([0, len(own)], pa.int32()), own),
+                    "counts": pa.array([counts], pa.list_(pa.int64())), "codebook": pa.array([book], pa.binary()),
+                    "control": pa.array([control], pa.binary()), "data": pa.array([data], pa.binary()),
+                })
+
+            size = 0
+            for batch in by_text_size(batches, text, BLOCK_TEXT):
+                part = batch["part"][0].as_py()
+                found = encode(batch[text].to_pylist())
+                ids += found
+                keys.append(batch[key])
+                size += sum(map(len, found)) // 4
+                if size >= BLOCK_IDS:
+                    yield block()
+                    before, size, keys, ids = before + size, 0, [], []
+            if ids:
+                yield block()
 
         ordered = docs.select(key, text).repartitionByRange(key).sortWithinPartitions(key)
-        parts = ordered.select(F.spark_partition_id().alias("part"), key, encode(text).alias("ids"))
+        parts = ordered.select(F.spark_partition_id().alias("part"), key, text)
         kind = docs.schema[key].dataType.simpleString()
         schema = f"part int, first long, keys array<{kind}>, counts array<long>, codebook binary, control binary, data binary"
         parts.mapInArrow(blocks, schema).write.parquet(path)
@@ -134,7 +146,7 @@ class TokenFiles:
 
 def document_token_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Writes all documents as token files and returns where each stands, read from the files."""
-    encode = tokenizer_column(spark, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), end_id=2)
+    encode = text_encoder(spark, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), 2, SPLIT_PATTERN)
     docs = read_table(spark, tables_dir, "documents")
     files = TokenFiles.write(docs, "doc_id", "text", encode, fresh_dir(spark, "token-files"))
     return files.read("doc_id").select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))

@@ -10,52 +10,61 @@ from __future__ import annotations
 import functools
 import re
 from array import array
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import pandas as pd
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from cambio.llm.byte_bpe import CACHED_LENGTH, CACHED_TEXTS, WORD_PATTERN
+from cambio.llm.byte_bpe import WORD_PATTERN
+from cambio.llm.word_memory import PieceMemory, WordMemory
 
+#: Words in each half of the memory where pieces can't be remembered by themselves.
+WORDS = 500_000
 
-class WordIds(dict):
-    """Words to their ids as little-endian unsigned 32-bit integers, filled on demand."""
 
-    def __init__(self, tokenizer: Tokenizer):
-        tokenizer.encode_special_tokens = True  # their strings in a text are plain text
-        self.encode = tokenizer.encode
+@functools.lru_cache(maxsize=2)
+def word_ids(content: bytes, pattern: str | None) -> WordMemory:
+    """The worker's memory of words under one tokenizer, kept from task to task.
 
-    def __missing__(self, word: str) -> bytes:
-        ids = array("I", self.encode(word, add_special_tokens=False).ids).tobytes()
-        if len(word) <= CACHED_LENGTH:
-            if len(self) >= CACHED_TEXTS:
-                self.clear()  # frequent words come back at once
-            self[word] = ids
-        return ids
+    Ids are little-endian unsigned 32-bit integers.
+    """
+    tokenizer = Tokenizer.from_buffer(content)
+    tokenizer.encode_special_tokens = True  # their strings in a text are plain text
 
+    def encode(text: str) -> bytes:
+        return array("I", tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
 
-@functools.lru_cache(maxsize=2)
-def word_ids(tokenizer: bytes) -> WordIds:
-    """The worker's memory of words under one tokenizer, kept from task to task."""
-    return WordIds(Tokenizer.from_buffer(tokenizer))
+    return PieceMemory(encode, pattern) if pattern else WordMemory(encode, WORDS)
 
 
-def tokenizer_column(spark: SparkSession, path: str, end_id: int | None = None):
-    """A column function: texts to ids, as binary of little-endian unsigned 32-bit integers.
+def text_encoder(
+    spark: SparkSession, path: str, end_id: int | None = None, pattern: str | None = None
+) -> Callable[[list[str | None]], list[bytes]]:
+    """A function for tasks: texts to ids, as bytes of little-endian unsigned 32-bit integers.
 
-    ``end_id`` follows the ids of every text. A null text counts as empty.
+    ``end_id`` follows the ids of every text. A null text counts as empty. ``pattern`` is the one
+    by which a byte-level tokenizer cuts words; others may join letters before they cut.
     """
     with open(path, "rb") as file:
         shared = spark.sparkContext.broadcast(file.read())
     end = b"" if end_id is None else array("I", [end_id]).tobytes()
 
+    def encode(texts: list[str | None]) -> list[bytes]:
+        ids_of, words = word_ids(shared.value, pattern).__getitem__, re.compile(WORD_PATTERN).findall
+        return [b"".join(map(ids_of, words(text or ""))) + end for text in texts]
+
+    return encode
+
+
+def tokenizer_column(spark: SparkSession, path: str, end_id: int | None = None):
+    """``text_encoder`` as a column function with binary results."""
+    encode_texts = text_encoder(spark, path, end_id)
+
     @F.pandas_udf("binary")
     def encode(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        ids_of = word_ids(shared.value).__getitem__
-        words = re.compile(WORD_PATTERN).findall
         for batch in texts:
-            yield pd.Series([b"".join(map(ids_of, words(text or ""))) + end for text in batch], dtype=object)
+            yield pd.Series(encode_texts(batch), dtype=object)
 
     return encode

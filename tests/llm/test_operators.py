@@ -13,7 +13,7 @@ from tokenizers import Tokenizer
 
 from cambio.llm import byte_bpe, exact_copies, fingerprints, near_copies, packing, quality, repeated_text, sharding, token_files, url_rules
 from cambio.llm.components import connected
-from cambio.llm.token_ids import tokenizer_column
+from cambio.llm.token_ids import text_encoder
 from cambio.session import fresh_dir
 from tests.llm.conftest import TEXTS
 
@@ -184,7 +184,7 @@ def test_components_of_a_chain(spark):
 
 def test_token_files_round_trip(spark, docs):
     path = os.path.join(FOLDER, "byte_bpe_50k.json")
-    files = token_files.TokenFiles.write(docs, "doc_id", "text", tokenizer_column(spark, path, 2), fresh_dir(spark, "test-files"))
+    files = token_files.TokenFiles.write(docs, "doc_id", "text", text_encoder(spark, path, 2, byte_bpe.SPLIT_PATTERN), fresh_dir(spark, "test-files"))
     tokenizer, want, start = Tokenizer.from_file(path), {}, 0
     for i, text in sorted(TEXTS, key=lambda x: x[0]):
         want[i] = start, [*tokenizer.encode(text or "", add_special_tokens=False).ids, 2]
@@ -253,6 +253,6 @@ def test_empty_tables(spark, docs):
         byte_bpe.encode_documents(none, RANKS), packing.pack_documents(none, path), exact_copies.copy_groups(none),
         near_copies.near_copy_groups(none), repeated_text.without_repeats(none), fingerprints.compare_with_next(none),
         sharding.place_documents(none, tree, sharding.with_new_region(tree, 2)), quality.score_documents(none, labels),
-        token_files.TokenFiles.write(none, "doc_id", "text", tokenizer_column(spark, path), fresh_dir(spark, "none")).read("doc_id"),
+        token_files.TokenFiles.write(none, "doc_id", "text", text_encoder(spark, path), fresh_dir(spark, "none")).read("doc_id"),
     ):
         assert found.count() == 0
