@@ -18,7 +18,7 @@ from cambio.operators import clean as clean_ops
 from cambio.operators import conform as conform_ops
 from cambio.operators import load as load_ops
 from cambio.operators import normalize
-from cambio.plans import diagnostics, loading, reports
+from cambio.plans import diagnostics, loading, prices, recovery, reports
 from cambio.plans.snapshot import LatestSnapshot
 from cambio.schemas import STORED_COLUMNS
 from cambio.session import fresh_dir, materialize
@@ -32,6 +32,7 @@ from cambio.sources.tables import read_table, table_path
 AS_OF = dt.datetime(2024, 9, 1, 0, 0, 0)
 FIRST_MONTH = dt.date(2024, 3, 1)
 LAST_MONTH = dt.date(2024, 5, 1)
+LOOKED_UP = ("USD-BRL", "EUR-BRL", "GBP-BRL", "BTC-BRL", "ETH-BRL")
 ANALYST_SQL = """
 SELECT pair, trend, count(*) AS n_quotes, max(collected_at) AS last_collected_at
 FROM quote_history
@@ -132,7 +133,8 @@ def collection_failures(spark: SparkSession, tables_dir: str) -> DataFrame:
 def new_quotes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Cleaned incoming quotes whose key is not stored yet."""
     clean = _clean(spark, tables_dir)
-    keys = load_ops.stored_keys(_history(spark, tables_dir))
+    months = load_ops.batch_months(_records(spark, tables_dir))
+    keys = load_ops.stored_keys(_history(spark, tables_dir), months)
     return load_ops.drop_stored(clean, keys).select("seq", "pair", "source_ts", "collected_at")
 
 
@@ -166,6 +168,13 @@ def unknown_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
     return diagnostics.unknown_pairs(_records(spark, tables_dir), _t(spark, tables_dir, "instruments"))
 
 
+def collection_quality_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raw records checked and failed, per collection and rule."""
+    return diagnostics.collection_quality_metrics(
+        _records(spark, tables_dir), _t(spark, tables_dir, "instruments")
+    )
+
+
 def pair_text_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Raw pairs that differ from a configured one only by case or outer space."""
     return diagnostics.pair_text_variants(
@@ -263,6 +272,37 @@ def pruned_history_scan(
     return _stored_copy(spark, tables_dir, "history").scan_months(first_month, last_month)
 
 
+def pair_history_lookup(spark: SparkSession, tables_dir: str, pairs: tuple[str, ...] = LOOKED_UP) -> DataFrame:
+    """The whole stored history of a few pairs."""
+    return history_store.of_pairs(_history(spark, tables_dir), pairs)
+
+
+def price_move_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load the raw records; the alerts that their new quotes raise, from the alerts table."""
+    result = loading.load_records(_target(spark, tables_dir), _records(spark, tables_dir))
+    return materialize(recovery.price_move_alerts(result.new_rows()), "price-alerts")
+
+
+def salvage_failed_collections(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load the raw records, then store the good quotes of collections that failed; those quotes."""
+    table = _target(spark, tables_dir)
+    result = loading.load_records(table, _records(spark, tables_dir))
+    return recovery.salvage_failed_collections(table, result).recovered.new_rows().select(*STORED_COLUMNS)
+
+
+def history_replay_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where the stored history differs from a replay of all landed payloads into an empty table."""
+    replay = history_store.HistoryTable(spark, fresh_dir(spark, "replay"))
+    result = loading.load_payloads(
+        replay,
+        _t(spark, tables_dir, "rate_payloads"),
+        _t(spark, tables_dir, "market_payloads"),
+        _t(spark, tables_dir, "instruments"),
+        _t(spark, tables_dir, "pair_names"),
+    )
+    return recovery.replay_differences(_history(spark, tables_dir), result.new_rows())
+
+
 def jdbc_history_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Backfill into a relational table when one is configured, else into files."""
     url = spark.conf.get(jdbc_store.URL_SETTING, None)
@@ -458,6 +498,22 @@ def collect_and_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     return result.new_rows().select(*STORED_COLUMNS)
 
 
+def live_fetch(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fetch all requests from their endpoints, once; each one's outcome, waits and body.
+
+    Bodies and failures are landed as after a replay. Without a network all end as exhausted.
+    """
+    requests = _t(spark, tables_dir, "fetch_requests")
+    fetched = materialize(fetch_src.live_fetch(requests), "fetched")
+    fetch_src.land_fetched(requests, fetched, fresh_dir(spark, "landed"), fresh_dir(spark, "failed-requests"))
+    return fetched
+
+
+def paced_fetch_schedule(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A start time for every request that keeps the market API's rate limit."""
+    return fetch_src.paced_schedule(_t(spark, tables_dir, "fetch_requests"))
+
+
 # -- reports over the stored history -----------------------------------------------
 def latest_quote_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Report 1: rows of each pair's latest collection."""
@@ -499,6 +555,16 @@ def trend_distribution_by_pair(spark: SparkSession, tables_dir: str) -> DataFram
     return reports.trend_distribution_by_pair(_history(spark, tables_dir))
 
 
+def daily_price_series(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily price of every pair in reais and dollars, days without a quote included."""
+    return prices.daily_price_series(_history(spark, tables_dir))
+
+
+def pair_volatility(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Range of the stored bids relative to their mean, per pair and source day."""
+    return prices.pair_volatility(_history(spark, tables_dir))
+
+
 def spread_statistics_per_pair(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stored spread statistics per pair."""
     return reports.spread_statistics_per_pair(_history(spark, tables_dir))

@@ -6,12 +6,14 @@ misspelled pairs, dominant pairs) with aggregates that run before anything is st
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cambio import settings
-from cambio.functions.quotes import pair_code
+from cambio.functions.quotes import pair_code, stored_decimal
+from cambio.operators.clean import one_per_copy, price_ok
 from cambio.operators.normalize import FX, MARKET, configured
+from cambio.schemas import STORED_DECIMALS
 from cambio.session import small_side
 from cambio.sources.payloads import date_of, parse_rate_bodies
 
@@ -153,3 +155,39 @@ __all__ = [
     "pair_text_variants",
     "unknown_pairs",
 ]
+
+
+def collection_quality_metrics(records: DataFrame, instruments: DataFrame) -> DataFrame:
+    """Per collection and rule, how many raw records there are and how many break the rule.
+
+    Copies of a record count once. Records are first added up by collection, pair and source
+    time, which also tells how many repeat an earlier one, and then by collection. Every rule is
+    judged by itself on the raw values, and a rule that nothing breaks has a row with zero.
+    """
+    change = F.col("pct_change")
+    too_large = change.isNotNull() & ~F.isnan(change) & stored_decimal(change, STORED_DECIMALS["pct_change"]).isNull()
+    key = [F.col("collected_at"), F.col("pair"), F.col("source_ts")]
+    keys = one_per_copy(records).groupBy(*key).agg(
+        F.count(F.lit(1)).alias("n"),
+        F.count_if(F.char_length("name") > settings.NAME_MAX_CHARS).alias("name_valid"),
+        F.count_if(~price_ok()).alias("price_positive"),
+        F.count_if(too_large).alias("change_in_range"),
+    )
+    known = instruments.select(pair_code().alias("known")).distinct()
+    keys = keys.join(small_side(known), F.col("pair") == F.col("known"), "left")
+
+    def whole(broken: Column) -> Column:  # a rule on the key holds for all its records
+        return F.sum(F.when(broken, F.col("n")).otherwise(0))
+
+    rules = {
+        "pair_valid": whole(F.col("pair").isNull() | (F.char_length("pair") > settings.PAIR_MAX_CHARS)),
+        "pair_configured": whole(F.col("known").isNull()),
+        "name_valid": F.sum("name_valid"),
+        "price_positive": F.sum("price_positive"),
+        "change_in_range": F.sum("change_in_range"),
+        "source_time_present": whole(F.col("source_ts").isNull()),
+        "key_unique": F.sum(F.col("n") - 1),
+    }
+    failed = F.array(*[F.struct(F.lit(name).alias("rule"), count.alias("n_failed")) for name, count in rules.items()])
+    sums = keys.groupBy("collected_at").agg(F.sum("n").alias("n_records"), failed.alias("rules"))
+    return sums.select("collected_at", "n_records", F.inline("rules")).select("collected_at", "rule", "n_records", "n_failed")

@@ -51,6 +51,7 @@ class LoadResult:
     inserted: int
     failed: DataFrame
     stages: DataFrame | None = None  # per-collection stage counts, when asked for
+    conformed: DataFrame | None = None  # all cleaned rows in stored types, with their violation
 
     def new_rows(self) -> DataFrame:
         """The rows this load appended, read back from the table."""
@@ -116,22 +117,23 @@ def load_records(
     collection_order: Column | None = None,
     rejected: DataFrame | None = None,
     with_stages: bool = False,
+    collections: DataFrame | None = None,
 ) -> LoadResult:
     """Load quote records into the history table; the backfill entry point.
 
     With ``with_stages`` the per-collection stage counts are written to the work folder
     before the append (they read the plan, which must not see the grown table) and
-    logged as totals.
+    logged as totals. ``collections`` lists collections that get counts even without records.
     """
     table.ensure()
     plan = plan_backfill(records, table.read(), order_by, collection_order, rejected)
     stages = None
     if with_stages:
-        stages = session.materialize(stage_counts(records, plan, order_by), "stage-counts")
+        stages = session.materialize(stage_counts(records, plan, order_by, collections), "stage-counts")
         totals = stages.agg(*[F.sum(c).alias(c) for c in ("extracted", "duplicates", "valid", "inserted")]).first()
         log.info("load of %s: %s", table.path, totals.asDict() if totals else {})
     base, inserted = append_new_rows(table, plan.new_rows, collection_order)
-    return LoadResult(table, base, inserted, plan.failed, stages)
+    return LoadResult(table, base, inserted, plan.failed, stages, plan.conformed)
 
 
 def load_payloads(
@@ -156,15 +158,21 @@ def load_payloads(
         extract_quotes(rate_payloads, market_payloads, instruments, pair_names), "extracted"
     )
     rejected = rejected.unionByName(unnamed_payloads(records))
-    return load_records(table, records, record_order(), collection_order, rejected, with_stages=True)
+    collections = rate_payloads.select("collected_at").unionByName(market_payloads.select("collected_at"))
+    return load_records(
+        table, records, record_order(), collection_order, rejected, with_stages=True, collections=collections
+    )
 
 
 def stage_counts(
-    records: DataFrame, plan: BackfillPlan, order_by: Sequence[str | Column] = ("seq",)
+    records: DataFrame,
+    plan: BackfillPlan,
+    order_by: Sequence[str | Column] = ("seq",),
+    collections: DataFrame | None = None,
 ) -> DataFrame:
     """Per collection: extracted, duplicates removed, valid and inserted rows, and failed.
 
-    Two small per-collection aggregates joined on the collection time (null matches null).
+    Collections of ``collections`` without any record have zeros. Two small per-collection aggregates joined on the collection time (null matches null).
     """
     tagged = tag_cleaning(records, order_by)
     per = tagged.groupBy("collected_at").agg(
@@ -172,6 +180,12 @@ def stage_counts(
         F.count_if(F.col("reason") == F.lit("duplicate")).alias("duplicates"),
         F.count_if(F.col("reason").isNull()).alias("valid"),
     )
+    if collections is not None:
+        every = collections.select(F.col("collected_at").alias("_every")).distinct()
+        counts = ("extracted", "duplicates", "valid")
+        per = every.join(per, every["_every"].eqNullSafe(per["collected_at"]), "left").select(
+            F.col("_every").alias("collected_at"), *[F.coalesce(c, F.lit(0)).alias(c) for c in counts]
+        )
     ins = plan.new_rows.groupBy(F.col("collected_at").alias("_i_at")).agg(
         F.count(F.lit(1)).alias("_inserted")
     )

@@ -24,6 +24,8 @@ NAME_MAX_CHARS = 100
 MAX_ATTEMPTS = 4
 INITIAL_BACKOFF_S = 2
 TIMEOUT_S = 15
+# Seconds between requests to one host: the market API takes ten a minute.
+HOST_INTERVAL_S = 6
 USER_AGENT = "cambio-quote-fetch/1.0"
 
 # Market requests carry this many asset ids per page.

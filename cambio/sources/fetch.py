@@ -24,10 +24,10 @@ import time
 import urllib.error
 import urllib.parse
 import urllib.request
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cambio import settings
@@ -37,6 +37,9 @@ from cambio.sources.payloads import is_json_value
 FETCH_RESULT = "request_id bigint, outcome string, attempts int, waits array<int>, body string"
 OK, ERROR, EXHAUSTED = "ok", "error", "exhausted"
 
+#: Requests whose start times are worked out together.
+SLICE = 100_000
+
 
 def _step(acc: Column, r: Column, max_attempts: int) -> Column:
     """One answer applied to the fold state (done, outcome, attempts, waits, body, backoff)."""
@@ -163,28 +166,97 @@ def fetch_one(
     return EXHAUSTED, attempts, waits, None
 
 
-def live_fetch(
-    requests: DataFrame,
+def fetch_in_turn(
+    requests: Iterable[tuple],
+    interval: float = settings.HOST_INTERVAL_S,
     max_attempts: int = settings.MAX_ATTEMPTS,
     initial_backoff: int = settings.INITIAL_BACKOFF_S,
     timeout: int = settings.TIMEOUT_S,
-    parallelism: int | None = None,
-) -> DataFrame:
-    """Fetch every request from the executors; land the result before reading it twice."""
+    transport=http_get,
+    sleep=time.sleep,
+    clock=time.monotonic,
+) -> Iterator[tuple]:
+    """Fetch requests (``request_id``, ``host``, ``url``, ``params``) one after another.
+
+    Attempts at one host start at least ``interval`` seconds apart, retries included. A host
+    that gave no answer at all to every attempt of a request is taken as down: its other
+    requests end as exhausted without an attempt, instead of waiting for it again and again.
+    """
+    next_start: dict[str, float] = {}
+    down: set[str] = set()
+    for request_id, host, url, params in requests:
+        if host in down:
+            yield request_id, EXHAUSTED, 0, [], None
+            continue
+        answered = []
+
+        def paced(url: str, params: dict, timeout: int, host: str = host, answered: list = answered) -> tuple:
+            now = clock()
+            start = max(now, next_start.get(host, now))
+            if start > now:
+                sleep(start - now)
+            next_start[host] = start + interval
+            answer = transport(url, params, timeout)
+            answered.append(answer is None or answer[0] is not None)
+            return answer
+
+        outcome, attempts, waits, body = fetch_one(
+            url, dict(params or {}), max_attempts, initial_backoff, timeout, paced, sleep
+        )
+        if attempts and not any(answered):
+            down.add(host)
+        yield request_id, outcome, attempts, waits, body
+
+
+def live_fetch(requests: DataFrame, **policy) -> DataFrame:
+    """Fetch every request from the executors; write the result before reading it twice.
+
+    All requests of a host are in one task, in order of collection and id, so that its rate
+    limit holds over the whole cluster, and different hosts are fetched side by side.
+    ``policy`` is passed on to :func:`fetch_in_turn`.
+    """
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for b in batches:
-            rows = []
-            for rid, url, params in zip(b["request_id"], b["url"], b["params"]):
-                outcome, attempts, waits, body = fetch_one(
-                    url, dict(params or {}), max_attempts, initial_backoff, timeout
-                )
-                rows.append((rid, outcome, attempts, waits, body))
-            yield pd.DataFrame(rows, columns=["request_id", "outcome", "attempts", "waits", "body"])
-
-    src = requests.select("request_id", "url", "params")
-    if parallelism:
-        src = src.repartition(parallelism)
-    return src.mapInPandas(run, FETCH_RESULT)
+        rows = (row for b in batches for row in zip(b["request_id"], b["host"], b["url"], b["params"]))
+        for row in fetch_in_turn(rows, **policy):
+            yield pd.DataFrame([row], columns=["request_id", "outcome", "attempts", "waits", "body"])
+
+    host = F.coalesce(F.lower(F.try_parse_url("url", F.lit("HOST"))), F.lit(""))
+    return (
+        requests.select("request_id", host.alias("host"), "url", "params", "collected_at")
+        .repartition("host")
+        .sortWithinPartitions("host", "collected_at", "request_id")
+        .mapInPandas(run, FETCH_RESULT)
+    )
+
+
+def paced_schedule(
+    requests: DataFrame, source: str = "market", interval: int = settings.HOST_INTERVAL_S
+) -> DataFrame:
+    """When each request may start if those of ``source`` keep ``interval`` seconds apart.
+
+    Requests of the source go in order of collection and id, each at its collection time or
+    ``interval`` seconds after the one before, whichever is later. That is the greatest value
+    of "collection time less the intervals before it" so far, plus the intervals before it.
+    The running maximum is taken inside slices of the sorted requests, after the maxima of the
+    slices before. Other sources start at their collection time.
+    """
+    limited = number_rows(
+        requests.where(F.col("source") == source).select("request_id", "source", "collected_at"),
+        [F.col("collected_at").asc(), F.col("request_id").asc()],
+    )
+    seconds = F.expr("cast(cast(collected_at - timestamp_ntz'2000-01-01' as interval second) as decimal(20,6))")
+    limited = limited.withColumn("slice", F.floor(F.col("rn") / SLICE)).withColumn("slack", seconds - F.col("rn") * interval)
+    so_far = Window.partitionBy("slice").orderBy("rn").rowsBetween(Window.unboundedPreceding, 0)
+    before = Window.orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)  # a row for each slice
+    tops = limited.groupBy("slice").agg(F.max("slack").alias("top"))
+    tops = tops.select("slice", F.max("top").over(before).alias("top"))
+    delay = F.greatest(F.max("slack").over(so_far), "top") - F.col("slack")
+    delayed = limited.join(tops, "slice").select("request_id", "source", "collected_at", delay.alias("delay"))
+    start = F.expr("collected_at + make_dt_interval(0, 0, 0, cast(delay as decimal(18,6)))")
+    free = requests.where(~F.col("source").eqNullSafe(source)).select(
+        "request_id", "source", F.col("collected_at").alias("start_at"), F.lit(0.0).alias("delay_s")
+    )
+    return delayed.select("request_id", "source", start.alias("start_at"), F.col("delay").cast("double").alias("delay_s")).unionByName(free)
 
 
 def fetched_at(collected_at: Column, waits: Column) -> Column:

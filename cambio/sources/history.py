@@ -10,6 +10,7 @@ protocol (anti-join before append) rather than by the storage.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,6 +22,14 @@ from cambio.session import path_exists
 from cambio.schemas import HISTORY, HISTORY_COLUMNS
 
 
+#: Files carry a Bloom filter of their pairs, so that a lookup of a few pairs skips row groups
+#: whose range of pairs would allow them. It is sized for this many pairs in a row group.
+PAIR_FILTER = {
+    "parquet.bloom.filter.enabled#pair": "true",
+    "parquet.bloom.filter.expected.ndv#pair": "10000",
+}
+
+
 class SchemaMismatch(ValueError):
     """The table at a path does not have the fixed history schema."""
 
@@ -80,6 +89,10 @@ class HistoryTable:
         m = F.col("source_month")
         return self.read().where(m.between(F.lit(first_month), F.lit(last_month)))
 
+    def of_pairs(self, pairs: Sequence[str]) -> DataFrame:
+        """All rows of the given pairs, skipping row groups that can't hold any of them."""
+        return of_pairs(self.read(), pairs)
+
     # -- writing -----------------------------------------------------------------
     def ensure(self) -> "HistoryTable":
         """Create the table with the fixed schema if absent; check the schema if present.
@@ -103,16 +116,28 @@ class HistoryTable:
 
     def append(self, rows: DataFrame) -> None:
         """Append rows that already carry ids and the full history schema."""
-        _layout(rows.select(*HISTORY_COLUMNS)).write.mode("append").partitionBy(
+        _layout(rows.select(*HISTORY_COLUMNS)).write.options(**PAIR_FILTER).mode("append").partitionBy(
             "source_month"
         ).parquet(self.path)
 
     def max_id(self) -> int:
-        """The greatest stored id, 0 for an empty table (a scalar, from file statistics)."""
+        """The greatest stored id, 0 for an empty table (a scalar)."""
         v = self.read().agg(F.max("id")).first()[0]
         return int(v) if v is not None else 0
 
 
+def of_pairs(history: DataFrame, pairs: Sequence[str]) -> DataFrame:
+    """The rows of the given pairs, compared exactly; none for an empty list.
+
+    Each pair is a filter of its own, which the scan checks against the range and the Bloom
+    filter of every row group. A single list of pairs would only be checked against the range.
+    """
+    wanted = F.lit(False)
+    for pair in sorted(set(pairs)):
+        wanted = wanted | (F.col("pair") == F.lit(pair))
+    return history.where(wanted)
+
+
 def write_partitioned_history(history: DataFrame, path: str) -> HistoryTable:
     """Write stored history laid out by source month, sorted by pair and collection time.
 
@@ -124,7 +149,7 @@ def write_partitioned_history(history: DataFrame, path: str) -> HistoryTable:
         history.select(*HISTORY_COLUMNS)
         .repartitionByRange("source_month", "pair", "collected_at")
         .sortWithinPartitions("source_month", "pair", "collected_at")
-        .write.mode("errorifexists")
+        .write.options(**PAIR_FILTER).mode("errorifexists")
         .partitionBy("source_month")
         .parquet(path)
     )

@@ -28,10 +28,13 @@ def is_json_value(body="body") -> Column:
     """True when the text is one complete JSON value with nothing after it.
 
     JSON functions stop reading at the end of the first value, so the text is read as the
-    only element of an array instead.
+    first of two elements of an array. The second is a hash of the text, which the text can't
+    hold itself, so it is only found if the text closes all that it opens and nothing more.
     """
     text = F.col(body) if isinstance(body, str) else body
-    return F.coalesce(F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1, F.lit(False))
+    mark = F.xxhash64(text).cast("string")
+    pair = F.concat(F.lit("["), text, F.lit(',"'), mark, F.lit('"]'))
+    return F.coalesce((F.json_array_length(pair) == 2) & (F.get_json_object(pair, "$[1]") == mark), F.lit(False))
 
 
 def is_json_object(body="body") -> Column:

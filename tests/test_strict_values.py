@@ -40,3 +40,10 @@ def test_lag_and_daily_bids_do_not_depend_on_the_time_zone(spark):
         assert (day["open_bid"], day["close_bid"]) == (1.0, 4.0)
     finally:
         spark.conf.set("spark.sql.session.timeZone", zone)
+
+
+def test_text_after_a_complete_value_is_refused(spark):
+    bodies = ['{"a":1}] junk', "[1]] junk", "[1]], [2]", '[1],"end"] x', "[1] 2", "{} {}", "[1", "", " [1] ", '{"a":[1]}', "[]"]
+    df = spark.createDataFrame([(x,) for x in bodies], "body string")
+    found = df.select("body", (payloads.is_json_object() | payloads.is_json_array()).alias("whole")).collect()
+    assert [r["body"] for r in found if r["whole"]] == [" [1] ", '{"a":[1]}', "[]"]
