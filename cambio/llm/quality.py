@@ -1,18 +1,20 @@
 """A quality classifier from few labels, by co-training on two views of a document.
 
 One classifier sees the words of a text, the other its page data: source, language, length and
-layout. Both start from the same labelled documents. In each round, each of them labels the
-unlabelled documents of which it is surest, and the other learns from those labels too. At the
-end the two scores are calibrated together on labelled documents that neither has seen, and
-every document gets the resulting probability of being good: fit to read and free of abuse.
-
-Training uses samples of fixed size (``LABELLED`` and ``UNLABELLED`` documents, those with the
-smallest hashes of their keys), so the model costs the same for any corpus. Scoring reads all.
+layout. Both start from the same labelled documents. In each round, both judge all documents.
+Where one of them is sure, its judgement is a label for the other, which counts how often each
+of its features occurs in good and in bad documents. At the end the two scores are calibrated
+together on labelled documents that neither has learned from, and every document gets the
+resulting probability of being good: fit to read and free of abuse.
+
+Weights are fitted on at most ``LABELLED`` labelled documents, those with the smallest hashes
+of their keys. Judging and counting cover all documents and run on Spark, so that the driver
+only sees the features of the labelled ones and counts of fixed size.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -20,21 +22,22 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cambio.llm.batches import by_text_size
 from cambio.llm.word_hashes import mixed, word_hashes
 from cambio.sources.tables import read_table
 
-#: Documents to learn from; one in five labelled ones is held out for calibration.
-LABELLED, UNLABELLED = 12_000, 4_000
-#: Rounds of co-training, the share of the unlabelled documents that a view may label in each
-#: (more in later ones), and the log odds that count as confident. A view that can't see what
-#: makes a document bad never gets there for good ones, and so doesn't mislead the other.
-ROUNDS, SHARE, CONFIDENT = 2, 0.15, 4.0
+#: Labelled documents to learn from; one in five is held out for calibration.
+LABELLED = 12_000
+#: Rounds of co-training. A view is sure of a document if at least this share of the held-out
+#: documents with as clear a score, and no fewer than so many, are what it takes them for. A
+#: view that can't see what makes a document bad is therefore never sure of good ones.
+ROUNDS, RIGHT, LEAST_RIGHT = 2, 0.99, 10
 #: Features of each view, as a power of two, and documents that must have a feature.
 FEATURE_BITS, LEAST_DOCUMENTS = 18, 6
 #: Log odds of one view count up to this.
 LIMIT = 10.0
-#: Texts looked at in one go.
-AT_ONCE = 250
+#: Bytes of text looked at in one go.
+TEXT_BYTES = 1 << 20
 
 Features = tuple[np.ndarray, np.ndarray]  # positions of documents, and a feature that each has
 
@@ -82,45 +85,45 @@ _KINDS[65:91], _KINDS[48:58], _KINDS[10] = 1, 2, 4
 _KINDS[[x for x in range(33, 127) if not chr(x).isalnum() and chr(x) not in ".,'-"]] = 3
 
 
-def in_parts(view: Callable[[slice], Features], count: int) -> Features:
-    """A view of many texts, taken of a few at a time to bound the memory."""
-    found = [(i, view(slice(i, i + AT_ONCE))) for i in range(0, count, AT_ONCE)]
-    rows = np.concatenate([(part[0] + i).astype(np.int32) for i, part in found])
-    return rows, np.concatenate([part[1].astype(np.int32) for _, part in found])
-
-
 def scores(features: Features, weights: np.ndarray, count: int) -> np.ndarray:
     """The log odds of each document: the weights of its features and the bias at the end."""
     rows, slots = features
     return np.bincount(rows, weights[slots], minlength=count) + weights[-1]
 
 
-def fit(features: Features, rows: np.ndarray, labels: np.ndarray, steps: int = 60) -> np.ndarray:
-    """Logistic regression over the documents ``rows``, by adaptive gradient steps.
+def fit(features: Features, labels: np.ndarray, seen: np.ndarray, steps: int = 60) -> np.ndarray:
+    """Logistic regression over labelled documents, by adaptive gradient steps.
 
     Features count by the log ratio of their shares among good and bad documents, so that a
-    rare word which only bad documents have weighs more than a frequent one.
+    rare word which only bad documents have weighs more than a frequent one. ``seen`` adds the
+    counts of documents that the other view was sure of: good and bad ones for each feature, and
+    all of them at the end. Each kind weighs as much as the labelled ones of its kind at most,
+    or else words that few of the bad documents have would no longer stand out.
+    They only speak for features on which the labels are silent, with the usual weight of others.
     """
-    at = np.full(int(max(features[0].max(initial=0), rows.max(initial=0))) + 1, -1)
-    at[rows] = np.arange(len(rows))
-    own = at[features[0]] >= 0
-    places, slots = at[features[0][own]], features[1][own]
-    common = np.bincount(slots, minlength=1 << FEATURE_BITS) >= LEAST_DOCUMENTS
-    places, slots = places[common[slots]], slots[common[slots]]
+    places, slots = features
+    most = np.array([labels.sum(), (1 - labels).sum()])
+    seen = seen * np.minimum(1.0, most / np.maximum(1.0, seen[:, -1]))[:, None]
+    own = [np.bincount(slots, x[places], minlength=1 << FEATURE_BITS) for x in (labels, 1 - labels)]
+    taught = own[0] + own[1] >= LEAST_DOCUMENTS
+    counts = [np.where(taught, x, x + extra) for x, extra in zip(own, seen[:, :-1], strict=True)]
+    shares = [np.log((x + 1) / (np.where(taught, n, n + extra) + 1)) for x, n, extra in zip(counts, most, seen[:, -1], strict=True)]
+    every = np.where(counts[0] + counts[1] >= LEAST_DOCUMENTS, shares[0] - shares[1], 0)
+    places, slots = places[taught[slots]], slots[taught[slots]]
     used, slots = np.unique(slots, return_inverse=True)
-    good, bad = (np.bincount(slots, x[places], minlength=len(used)) + 1 for x in (labels, 1 - labels))
-    ratio = np.log(good / (labels.sum() + 1)) - np.log(bad / ((1 - labels).sum() + 1))
+    ratio = every[used]
     weights = np.zeros(len(used) + 1)
     mean, square = np.zeros_like(weights), np.zeros_like(weights)
     for step in range(1, steps + 1):
-        odds = np.bincount(places, (weights[:-1] * ratio)[slots], minlength=len(rows)) + weights[-1]
+        odds = np.bincount(places, (weights[:-1] * ratio)[slots], minlength=len(labels)) + weights[-1]
         error = 1 / (1 + np.exp(-np.clip(odds, -30, 30))) - labels
-        slope = np.append(np.bincount(slots, error[places], minlength=len(used)) * ratio, error.sum()) / max(1, len(rows))
+        slope = np.append(np.bincount(slots, error[places], minlength=len(used)) * ratio, error.sum()) / max(1, len(labels))
         slope[:-1] += 1e-5 * weights[:-1]
         mean, square = 0.9 * mean + 0.1 * slope, 0.99 * square + 0.01 * slope**2
         weights -= 0.1 * (mean / (1 - 0.9**step)) / (np.sqrt(square / (1 - 0.99**step)) + 1e-8)
-    found = np.zeros((1 << FEATURE_BITS) + 1)
-    found[used], found[-1] = weights[:-1] * ratio, weights[-1]
+    usual = float((weights[:-1] * ratio**2).sum() / max(1e-9, (ratio**2).sum()))  # of features that tell something
+    found = np.append(every * max(0.0, usual), weights[-1])
+    found[used] = weights[:-1] * ratio
     return found
 
 
@@ -132,62 +135,111 @@ class QualityModel:
     pages: np.ndarray
     combined: np.ndarray
 
-    def good(self, texts: list[str | None], names: list[list[str | None]]) -> np.ndarray:
-        """The probability that each document is good."""
-        count = len(texts)
-        odds = np.stack([scores(word_view(texts), self.words, count), scores(page_view(texts, names), self.pages, count), np.ones(count)])
+    def good(self, seen: tuple[Features, Features], count: int) -> np.ndarray:
+        """The probability that each of so many documents is good."""
+        odds = np.stack([scores(seen[0], self.words, count), scores(seen[1], self.pages, count), np.ones(count)])
         return 1 / (1 + np.exp(-self.combined @ np.clip(odds, -LIMIT, LIMIT)))
 
 
-def co_train(texts: list[str | None], names: list[list[str | None]], labels: np.ndarray) -> QualityModel:
-    """A model from documents with the label 1 (good), 0 (bad) or -1 (unknown)."""
-    views = [
-        in_parts(lambda part: word_view(texts[part]), len(texts)),
-        in_parts(lambda part: page_view(texts[part], [x[part] for x in names]), len(texts)),
-    ]
-    known = np.flatnonzero(labels >= 0)
-    held, taught = known[::5], np.setdiff1d(known, known[::5])
-    unknown = np.flatnonzero(labels < 0)
-    own = [(taught, labels[taught].astype(float))] * 2
-    for turn in range(ROUNDS + 1):
-        weights = [fit(view, *rows) for view, rows in zip(views, own, strict=True)]
-        if turn == ROUNDS or not len(unknown):
-            break
-        odds = [scores(view, x, len(texts)) for view, x in zip(views, weights, strict=True)]
-        most = int(len(unknown) * SHARE * (turn + 1))
-        sure = [unknown[np.argsort(-np.abs(x[unknown]))[:most]] for x in odds]
-        sure = [rows[np.abs(x[rows]) >= CONFIDENT] for rows, x in zip(sure, odds, strict=True)]
-        own = [
-            (np.concatenate([taught, sure[other]]), np.concatenate([labels[taught], odds[other][sure[other]] > 0]).astype(float))
-            for other in (1, 0)
-        ]
-    odds = np.stack([*[scores(view, x, len(texts))[held] for view, x in zip(views, weights, strict=True)], np.ones(len(held))])
-    odds = np.clip(odds, -LIMIT, LIMIT)
+def sure_from(odds: np.ndarray, labels: np.ndarray) -> tuple[float, float]:
+    """The log odds from which on a view is sure that a document is good, and bad."""
+    limits = []
+    for side, right in ((odds, labels), (-odds, 1 - labels)):
+        order = np.argsort(-side, kind="stable")
+        count = np.arange(1, len(order) + 1)
+        enough = np.flatnonzero((np.cumsum(right[order]) >= RIGHT * count) & (count >= LEAST_RIGHT))
+        limits.append(float(side[order[enough[-1]]]) if len(enough) else np.inf)
+    return limits[0], -limits[1]
+
+
+def calibrated(odds: np.ndarray, labels: np.ndarray) -> np.ndarray:
+    """How the log odds of both views combine best: a factor for each and a constant."""
+    odds = np.clip(np.stack([*odds, np.ones(len(labels))]), -LIMIT, LIMIT)
     combined = np.zeros(3)
     for _ in range(40):  # half of Newton's steps towards the best combination, which can't overshoot
         chance = 1 / (1 + np.exp(-combined @ odds))
         curve = (odds * (chance * (1 - chance))) @ odds.T + np.eye(3)
-        combined = combined - np.linalg.solve(curve, odds @ (chance - labels[held]) + combined) / 2
-    return QualityModel(*weights, combined)
+        combined = combined - np.linalg.solve(curve, odds @ (chance - labels) + combined) / 2
+    return combined
 
 
-def train(docs: DataFrame, labels: DataFrame, key: str, text: str, names: list[str]) -> QualityModel:
-    """A model from samples of the labelled and the unlabelled documents.
+def views(batch: pa.RecordBatch, names: list[str]) -> tuple[Features, Features]:
+    """Both views of a batch of documents."""
+    texts = batch["text"].to_pylist()
+    return word_view(texts), page_view(texts, [batch[x].to_pylist() for x in names])
 
-    ``labels`` has the key, ``quality`` and ``toxic``: good documents have 1 and 0. Without
-    labels every document is good.
-    """
+
+def labelled_views(docs: DataFrame, labels: DataFrame, key: str, names: list[str]) -> tuple[list[Features], np.ndarray]:
+    """Both views of a bounded sample of labelled documents, and whether each is good."""
     good = ((F.col("quality") == 1) & (F.coalesce("toxic", F.lit(0)) == 0)).cast("int").alias("good")
     known = labels.where("quality is not null").select(key, good).join(docs.select(key).distinct(), key)
     known = known.orderBy(F.xxhash64(key), "good").limit(LABELLED).dropDuplicates([key])
-    others = docs.select(key).distinct().orderBy(F.xxhash64(key)).limit(UNLABELLED).join(labels.select(key), key, "left_anti")
-    sample = F.broadcast(known.unionByName(others.select(key, F.lit(-1).alias("good"))))  # of bounded size
-    rows = docs.join(sample, key).select(F.col(text).alias("text"), "good", *names).toArrow()
-    texts = rows["text"].to_pylist()
-    if not texts or max(rows["good"].to_pylist()) < 0:
+
+    def see(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in by_text_size(batches, most=TEXT_BYTES):
+            columns = {"good": batch["good"]}
+            for name, (rows, slots) in zip(("words", "pages"), views(batch, names), strict=True):
+                parts = np.split(slots.astype(np.int32), np.searchsorted(rows, np.arange(1, batch.num_rows)))
+                columns[name] = pa.array([x.tobytes() for x in parts], pa.binary())
+            yield pa.record_batch(columns)
+
+    sample = docs.join(F.broadcast(known), key).select("text", "good", *names)  # of bounded size
+    rows = sample.mapInArrow(see, "good int, words binary, pages binary").toArrow()
+    found = []
+    for name in ("words", "pages"):
+        slots = [np.frombuffer(x, np.int32) for x in rows[name].to_pylist()]
+        found.append((np.repeat(np.arange(len(slots)), [len(x) for x in slots]), np.concatenate([np.zeros(0, np.int32), *slots]).astype(np.int64)))
+    return found, np.asarray(rows["good"]).astype(float)
+
+
+def sure_counts(docs: DataFrame, weights: list[np.ndarray], sure: list[tuple[float, float]], names: list[str]) -> np.ndarray:
+    """For each view, how often its features occur in documents of which the other view is sure.
+
+    ``sure`` has what ``sure_from`` gives for each view. The counts are for good and bad documents,
+    with the number of documents at the end.
+    """
+    shared = docs.sparkSession.sparkContext.broadcast(weights)
+    size = (1 << FEATURE_BITS) + 1
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        totals = np.zeros((2, 2, size), np.int64)
+        for batch in by_text_size(batches, most=TEXT_BYTES):
+            seen = views(batch, names)
+            odds = [scores(view, own, batch.num_rows) for view, own in zip(seen, shared.value, strict=True)]
+            for view, (rows, slots) in enumerate(seen):
+                other, (good, bad) = odds[1 - view], sure[1 - view]
+                for side, clear in enumerate((other >= good, other <= bad)):
+                    totals[view, side, :-1] += np.bincount(slots[clear[rows]], minlength=size - 1)
+                    totals[view, side, -1] += clear.sum()
+        places = np.flatnonzero(totals)
+        yield pa.record_batch({"place": places, "n": totals.reshape(-1)[places]})
+
+    counted = docs.select("text", *names).mapInArrow(count, "place long, n long").groupBy("place").agg(F.sum("n").alias("n")).toArrow()
+    found = np.zeros(4 * size)
+    found[np.asarray(counted["place"])] = np.asarray(counted["n"])
+    return found.reshape(2, 2, size)
+
+
+def train(docs: DataFrame, labels: DataFrame, key: str, names: list[str], rounds: int = ROUNDS) -> QualityModel:
+    """A model from a sample of the labelled documents and all documents.
+
+    ``labels`` has the key, ``quality`` and ``toxic``: good documents have 1 and 0. Without
+    labels every document is good.
+    """
+    known, good = labelled_views(docs, labels, key, names)
+    if not len(good):
         empty = np.zeros((1 << FEATURE_BITS) + 1)
         return QualityModel(empty, empty, np.array([0.0, 0.0, 10.0]))
-    return co_train(texts, [rows[x].to_pylist() for x in names], np.asarray(rows["good"]))
+    held = np.arange(len(good)) % 5 == 0
+    place = np.cumsum(~held) - 1
+    taught = [(place[rows[~held[rows]]], slots[~held[rows]]) for rows, slots in known]
+    seen = np.zeros((2, 2, (1 << FEATURE_BITS) + 1))
+    for turn in range(rounds + 1):
+        weights = [fit(view, good[~held], own) for view, own in zip(taught, seen, strict=True)]
+        odds = np.stack([scores(view, own, len(good))[held] for view, own in zip(known, weights, strict=True)])
+        if turn < rounds:
+            seen = sure_counts(docs, weights, [sure_from(x, good[held]) for x in odds], names)
+    return QualityModel(*weights, calibrated(odds, good[held]))
 
 
 def score_documents(
@@ -195,20 +247,19 @@ def score_documents(
 ) -> DataFrame:
     """For each row: its key, ``good`` (a probability) and ``kept`` (at least one half).
 
-    Null texts count as empty and null properties as a value of their own.
+    Null texts count as empty and null properties as a value of their own. Repeated rows are
+    judged each, texts of any length are read whole, and an empty table gives an empty one.
     """
     columns = [x for x in names if x in docs.columns]
-    model = docs.sparkSession.sparkContext.broadcast(train(docs, labels, key, text, columns))
+    rows = docs.select(F.col(key), F.col(text).alias("text"), *columns)
+    model = docs.sparkSession.sparkContext.broadcast(train(rows, labels, key, columns))
     kind = docs.schema[key].dataType.simpleString()
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for i in range(0, batch.num_rows, AT_ONCE):
-                rows = batch.slice(i, AT_ONCE)
-                good = model.value.good(rows["text"].to_pylist(), [rows[x].to_pylist() for x in columns])
-                yield pa.record_batch({key: rows[key], "good": good, "kept": good >= 0.5})
+        for batch in by_text_size(batches, most=TEXT_BYTES):
+            good = model.value.good(views(batch, columns), batch.num_rows)
+            yield pa.record_batch({key: batch[key], "good": good, "kept": good >= 0.5})
 
-    rows = docs.select(F.col(key), F.col(text).alias("text"), *columns)
     return rows.mapInArrow(score, f"`{key}` {kind}, good double, kept boolean")
 
 

@@ -237,7 +237,7 @@ def without_repeats(docs: DataFrame, length: int = 200, key: str = "doc_id", tex
     Rows that repeat a key should have the same text, and rows without a key are left whole.
     """
     content = F.coalesce(F.col(text), F.lit("")).cast("binary")
-    others = F.struct(F.lit(0).alias("_"), *[x for x in docs.columns if x not in (key, text)])
+    others = F.struct(*[F.col(f"`{x}`") for x in docs.columns if x not in (key, text)] or [F.lit(0).alias("none")])
     rows = docs.select(F.col(key).cast("long").alias("id"), content.alias("content"), others.alias("rest"))
     spans = repeated_spans(rows.drop("rest"), length)
     if (spans.agg(F.sum(F.size("spans"))).first()[0] or 0) <= settings.BROADCAST_MAX_ROWS:

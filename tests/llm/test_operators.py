@@ -9,6 +9,7 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 import tiktoken
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from cambio.llm import byte_bpe, exact_copies, fingerprints, near_copies, packing, quality, repeated_text, sharding, token_files, url_rules
@@ -240,8 +241,31 @@ def test_quality_on_held_out_documents(spark):
         texts.append(" ".join(words if good[-1] else [*words, f"vile{i % 2}"]))
     docs = spark.createDataFrame([(i, text, "en", "a") for i, text in enumerate(texts)], "doc_id long, text string, lang string, source string")
     labels = spark.createDataFrame([(i, good[i], 0) for i in range(600)], "doc_id long, quality int, toxic int")
-    kept = {row["doc_id"]: row["kept"] for row in quality.score_documents(docs, labels).collect()}
-    assert len(kept) == 900 and np.mean([kept[i] == bool(good[i]) for i in range(600, 900)]) > 0.95
+    odd = spark.createDataFrame([(1000, None, None, None), (1000, None, None, None), (1001, "", "en", "a")], docs.schema)
+    found = quality.score_documents(docs.unionByName(odd), labels).collect()
+    kept = {row["doc_id"]: row["kept"] for row in found}
+    assert len(found) == 903 and np.mean([kept[i] == bool(good[i]) for i in range(600, 900)]) > 0.95
+
+
+def test_exchange_of_labels_teaches_words_without_labels(spark):
+    """Page data gives bad documents away, and co-training finds the bad words that no label has."""
+    random = np.random.default_rng(6)
+    rows = []
+    for i in range(1500):  # made-up words; after the labelled documents, bad texts have a word of their own
+        good = i % 3 > 0
+        words = random.choice([f"word{j}" for j in range(60)], 40).tolist()
+        words += [] if good else ["vile" if i < 300 else "nasty"]
+        rows.append((i, " ".join(words), "en", ("fine" if good else "spam") if i < 1200 else "new", int(good)))
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, good int")
+    labels = docs.where("doc_id < 300").select("doc_id", F.col("good").alias("quality"), F.lit(0).alias("toxic"))
+    right = []
+    for rounds in (0, 2):
+        model = quality.train(docs.drop("good"), labels, "doc_id", ["source", "lang"], rounds)
+        new = [row for row in rows if row[3] == "new"]
+        texts = [row[1] for row in new]
+        seen = quality.word_view(texts), quality.page_view(texts, [["new"] * len(new), ["en"] * len(new)])
+        right.append(np.mean((quality.scores(seen[0], model.words, len(new)) > 0) == np.array([row[4] for row in new])))
+    assert right[1] >= right[0] and right[1] > 0.9
 
 
 def test_empty_tables(spark, docs):

@@ -33,3 +33,27 @@ def test_only_bad_documents_and_copies_go(spark, tables):
     once = corpus_pipeline.without_exact_copies(spark, good, tables)
     assert sorted(row["text"] for row in once.collect()) == sorted(set(want))
     assert corpus_pipeline.run(spark, tables).select("row_id").distinct().count() == len(set(want))
+
+
+def test_stages_on_odd_columns(spark, tables):
+    """Columns that have the stages' own names, no ``n_chars``, and rows that share their ``row_id``."""
+    shared = " ".join(f"passage{i}" for i in range(60))
+    one, two = (" ".join(f"{i}{x}" for i in range(60)) for x in "ab")
+    texts = [(3, "same text"), (1, "same  text"), (None, "same text"), (2, None), (2, ""), (4, f"{one} {shared} end"), (5, f"{two} {shared} stop")]
+    near = " ".join(f"w{i}" for i in range(200))
+    texts += [(6, near), (7, near + " more")]
+    docs = spark.createDataFrame([(i, text, "en", "a", 7, 7) for i, text in texts], "doc_id long, text string, lang string, source string, row_id int, _ int")
+    once = corpus_pipeline.without_exact_copies(spark, docs, tables)
+    assert sorted((r["doc_id"], r["text"] or "", r["row_id"], r["_"]) for r in once.collect()) == [
+        (1, "same  text", 7, 7), (2, "", 7, 7), *((i, text, 7, 7) for i, text in texts[5:])
+    ]
+    apart = corpus_pipeline.without_near_copies(spark, once, tables)
+    assert sorted(r["doc_id"] for r in apart.collect()) in ([1, 2, 4, 5, 6], [1, 2, 4, 5, 7])
+    cut = corpus_pipeline.without_repeated_passages(spark, apart, tables)
+    found = {r["doc_id"]: r["text"] for r in cut.collect()}
+    assert found[1] == "same  text" and found[4] == f"{one}end" and found[5] == f"{two}stop"
+    places = corpus_pipeline.packed(spark, cut, tables).collect()
+    assert sorted(r["doc_id"] for r in places) == sorted(found) and len({r["sequence_id"] for r in places}) == 1
+    none = docs.where("false")
+    for _, stage in corpus_pipeline.STAGES:
+        assert stage(spark, none, tables).count() == 0
