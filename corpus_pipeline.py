@@ -21,53 +21,82 @@ from cambio.sources.tables import read_table
 PASSAGE_BYTES = 200
 
 
-def numbered(docs: DataFrame) -> DataFrame:
-    """``docs`` with a ``row_id`` that is unique even where ``doc_id`` repeats or is null.
+#: Marks the column that tells rows apart, whatever its name.
+ROW_ID = {"corpus_row_id": True}
 
-    Numbers follow ``doc_id``, null last, and are written once, so that they stay the same.
-    Rows that have them already keep them.
+
+def numbered(docs: DataFrame) -> tuple[DataFrame, str]:
+    """``docs`` with a number that is unique even where ``doc_id`` repeats or is null, and its name.
+
+    Numbers are written once, so that they stay the same. Rows that got theirs in an earlier
+    stage keep them. A column ``row_id`` of the table's own is left alone.
     """
-    if "row_id" in docs.columns:
-        return docs
-    ordered = docs.withColumn("row_id", F.monotonically_increasing_id()).orderBy(F.asc_nulls_last("doc_id"), "row_id")
-    return materialize(ordered.withColumn("row_id", F.monotonically_increasing_id()), "numbered")
+    for field in docs.schema:
+        if field.metadata == ROW_ID:
+            return docs, field.name
+    name = "row_id"
+    while name in docs.columns:
+        name += "_"
+    return materialize(docs.withColumn(name, F.monotonically_increasing_id().alias(name, metadata=ROW_ID)), "numbered"), name
 
 
-def only(docs: DataFrame, decisions: DataFrame) -> DataFrame:
-    """The rows of ``docs`` whose ``row_id`` is ``kept``."""
-    kept = materialize(decisions.where("kept").select("row_id"), "kept")
-    return docs.join(small_side(kept), "row_id", "left_semi").select(docs.columns)
+def only(docs: DataFrame, decisions: DataFrame, row_id: str) -> DataFrame:
+    """The rows of ``docs`` that are ``kept``."""
+    kept = materialize(decisions.where("kept").select(row_id), "kept")
+    return docs.join(small_side(kept), row_id, "left_semi").select(docs.columns)
 
 
 def good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that the quality classifier accepts. A label holds for all rows with its ``doc_id``."""
-    docs = numbered(docs)
-    labels = read_table(spark, sf_dir, "labels").join(docs.select("doc_id", "row_id"), "doc_id").drop("doc_id")
-    return only(docs, quality.score_documents(docs, labels, key="row_id"))
+    """Documents that the quality classifier accepts. A label holds for all rows with its ``doc_id``.
+
+    Null and empty texts are judged by their page data. Without labels all documents stay.
+    """
+    docs, row_id = numbered(docs)
+    labels = read_table(spark, sf_dir, "labels").select("doc_id", "quality", "toxic")
+    labels = labels.join(docs.select("doc_id", row_id), "doc_id").drop("doc_id")
+    return only(docs, quality.score_documents(docs, labels, key=row_id), row_id)
 
 
 def without_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The document with the smallest id of each group of equal texts."""
-    docs = numbered(docs)
-    return only(docs, exact_copies.copy_groups(docs, key="row_id"))
+    """The document with the smallest ``doc_id`` of each group of equal texts, null being the largest.
+
+    Null and empty texts are equal to each other, so one of them stays.
+    """
+    docs, row_id = numbered(docs)
+    first = F.struct(F.col("doc_id").isNull().alias("last"), "doc_id", row_id)
+    copies = exact_copies.copy_groups(docs.select(first.alias("first"), "text"), key="first")
+    return only(docs, copies.select(F.col(f"first.{row_id}"), "kept"), row_id)
 
 
 def without_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group that shares 80 percent of its runs of five words."""
-    docs = numbered(docs)
-    return only(docs, near_copies.near_copy_groups(docs, key="row_id"))
+    """One document of each group that shares 80 percent of its runs of five words.
+
+    Documents without words are in no group and stay.
+    """
+    docs, row_id = numbered(docs)
+    return only(docs, near_copies.near_copy_groups(docs, key=row_id), row_id)
 
 
 def without_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents without passages that also occur elsewhere; those that had nothing else go."""
-    cut = repeated_text.cut_repeats(numbered(docs), PASSAGE_BYTES, key="row_id")
-    return cut.withColumn("n_chars", F.char_length("text").cast(docs.schema["n_chars"].dataType))
+    """Documents without passages that also occur elsewhere; those that had nothing else go.
+
+    Documents that were empty before stay.
+    """
+    docs, row_id = numbered(docs)
+    cut = repeated_text.cut_repeats(docs, PASSAGE_BYTES, key=row_id)
+    if "n_chars" in docs.columns:
+        cut = cut.withColumn("n_chars", F.char_length("text").cast(docs.schema["n_chars"].dataType))
+    return cut.withColumn(row_id, F.col(row_id).alias(row_id, metadata=ROW_ID))
 
 
 def packed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The place of every piece of every document in sequences of 4096 tokens."""
+    """The place of every piece of every document in sequences of 4096 tokens.
+
+    A null or empty text is a piece with nothing but the id that ends a document.
+    """
+    docs, row_id = numbered(docs)
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-    return packing.pack_documents(numbered(docs), path, keys=("doc_id", "row_id"))
+    return packing.pack_documents(docs, path, keys=("doc_id", row_id))
 
 
 STAGES: list[tuple[str, Callable[[SparkSession, DataFrame, str], DataFrame]]] = [
