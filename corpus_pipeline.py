@@ -21,6 +21,10 @@ from cambio.sources.tables import read_table
 PASSAGE_BYTES = 200
 
 
+#: Documents that Spark hands to a Python worker at once. Its own default, ten times as many, takes
+#: hundreds of megabytes of an executor where texts are long.
+ROWS_AT_ONCE = 1000
+ROWS_SETTING = "spark.sql.execution.arrow.maxRecordsPerBatch"
 #: Marks the column that tells rows apart, whatever its name.
 ROW_ID = {"corpus_row_id": True}
 
@@ -29,8 +33,12 @@ def numbered(docs: DataFrame) -> tuple[DataFrame, str]:
     """``docs`` with a number that is unique even where ``doc_id`` repeats or is null, and its name.
 
     Numbers are written once, so that they stay the same. Rows that got theirs in an earlier
-    stage keep them. A column ``row_id`` of the table's own is left alone.
+    stage keep them. A column ``row_id`` of the table's own is left alone. The session's setting
+    for rows in a batch is lowered to ``ROWS_AT_ONCE`` from here on.
     """
+    conf = docs.sparkSession.conf
+    if not 0 < int(conf.get(ROWS_SETTING)) <= ROWS_AT_ONCE:
+        conf.set(ROWS_SETTING, str(ROWS_AT_ONCE))
     for field in docs.schema:
         if field.metadata == ROW_ID:
             return docs, field.name
