@@ -220,10 +220,12 @@ def live_fetch(requests: DataFrame, **policy) -> DataFrame:
         for row in fetch_in_turn(rows, **policy):
             yield pd.DataFrame([row], columns=["request_id", "outcome", "attempts", "waits", "body"])
 
+    # A fixed number, or adaptive execution would put all hosts of a small table in one task.
+    tasks = int(requests.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     host = F.coalesce(F.lower(F.try_parse_url("url", F.lit("HOST"))), F.lit(""))
     return (
         requests.select("request_id", host.alias("host"), "url", "params", "collected_at")
-        .repartition("host")
+        .repartition(tasks, "host")
         .sortWithinPartitions("host", "collected_at", "request_id")
         .mapInPandas(run, FETCH_RESULT)
     )
