@@ -225,11 +225,39 @@ def test_fingerprints(docs):
     assert prints[5] == prints[4] != prints[1]
 
 
-def test_likeness_is_the_share_of_common_passages():
-    lines = [f"line {i} of a made-up text" for i in range(200)]
-    left, right = fingerprints.Passages(["\n".join(lines)]), fingerprints.Passages(["\n".join(lines[50:] + ["other"] * 3)])
-    a, b = set(left.digests.tolist()), set(right.digests.tolist())
-    assert fingerprints.likeness(left, right)[0] == pytest.approx(2 * len(a & b) / (len(a) + len(b)))
+def passages_of(text):
+    return set(fingerprints.Passages([text]).digests.tolist())
+
+
+def plain_likeness(left, right):
+    a, b = passages_of(left), passages_of(right)
+    return 2 * len(a & b) / (len(a) + len(b)) if a or b else 1.0
+
+
+def test_likeness_is_the_share_of_common_passages(spark):
+    """Both likenesses equal those of plain sets, and stored fingerprints give them again."""
+    random = np.random.default_rng(3)
+    texts = [" ".join(random.choice([f"word{j}" for j in range(500)], n)) for n in (0, 1, 3, 12, 80, 81, 700, 9000, 40)]
+    texts += [texts[6] + " and more", "\n".join(f"line {i}" for i in range(900)), None, texts[4]]
+    rows = [(i % 11, text) for i, text in enumerate(texts)] + [(None, "no key"), (None, None)]
+    found = fingerprints.compare_with_next(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    ordered = sorted(((-1 if i is None else i, text or "") for i, text in rows), reverse=True)
+    want = Counter()
+    for (i, text), (_, after) in zip(ordered, [*ordered[1:], ordered[0]], strict=True):
+        near = plain_likeness(text, fingerprints.edited(text, after)), plain_likeness(text, after)
+        want[(None if i < 0 else i, len(text), *(round(x, 9) for x in near))] += 1
+    assert Counter((row[0], row[1], round(row["near_edited"], 9), round(row["near_next"], 9)) for row in found) == want
+    stored = [row["fingerprint"] for row in found], [row["edited_fingerprint"] for row in found]
+    assert fingerprints.compare_fingerprints(*stored).tolist() == [row["near_edited"] for row in found]
+
+
+def test_fingerprints_of_any_size_tell_which_passages_differ():
+    lines = [f"line {i} of a made-up text" for i in range(2000)]
+    left, right = "\n".join(lines), "\n".join(lines[1990:] + ["other"] * 3)
+    cells = [fingerprints.Cells.parse(fingerprints.Cells.of(fingerprints.Passages([x])).fingerprints()) for x in (left, right)]
+    _, digests, signs = fingerprints.differences(*cells)
+    assert set(digests[signs == 1].tolist()) == passages_of(left) - passages_of(right)
+    assert set(digests[signs == -1].tolist()) == passages_of(right) - passages_of(left)
 
 
 def test_quality_on_held_out_documents(spark):
