@@ -24,6 +24,15 @@ from cambio.llm.word_memory import PieceMemory, WordMemory
 WORDS = 500_000
 
 
+def byte_letters() -> dict[int, int]:
+    """The letter that stands for each byte in byte-level vocabularies.
+
+    Visible letters of Latin-1 stand for themselves, the other bytes for U+0100 and on.
+    """
+    visible = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
+    return {byte: 0x100 + i for i, byte in enumerate(x for x in range(0x100) if x not in visible)}
+
+
 @functools.lru_cache(maxsize=2)
 def word_ids(content: bytes, pattern: str | None) -> WordMemory:
     """The worker's memory of words under one tokenizer, kept from task to task.
@@ -36,7 +45,14 @@ def word_ids(content: bytes, pattern: str | None) -> WordMemory:
     def encode(text: str) -> bytes:
         return array("I", tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
 
-    return PieceMemory(encode, pattern) if pattern else WordMemory(encode, WORDS)
+    # A piece that is cut already can go straight to the vocabulary's merges, in a third of the time.
+    merged, letters = tokenizer.model.tokenize, byte_letters()
+
+    def encode_piece(piece: str) -> bytes:
+        spelled = piece.encode().decode("latin-1").translate(letters)
+        return array("I", [token.id for token in merged(spelled)]).tobytes()
+
+    return PieceMemory(encode_piece, pattern) if pattern else WordMemory(encode, WORDS)
 
 
 def text_encoder(
