@@ -18,8 +18,10 @@ from cambio.operators import clean as clean_ops
 from cambio.operators import conform as conform_ops
 from cambio.operators import load as load_ops
 from cambio.operators import normalize
-from cambio.plans import diagnostics, loading, prices, recovery, reports
+from cambio.plans import diagnostics, loading, outages, prices, recovery, reports
+from cambio.plans.revisions import RevisedHistory
 from cambio.plans.snapshot import LatestSnapshot
+from cambio.plans.warehouse import Warehouse
 from cambio.schemas import STORED_COLUMNS
 from cambio.session import fresh_dir, materialize
 from cambio.sources import history as history_store
@@ -268,8 +270,8 @@ def pruned_history_scan(
     first_month: dt.date = FIRST_MONTH,
     last_month: dt.date = LAST_MONTH,
 ) -> DataFrame:
-    """Stored rows of the source months in a range, reading only those partitions."""
-    return _stored_copy(spark, tables_dir, "history").scan_months(first_month, last_month)
+    """Stored rows of the source months in a range, without reading what lies outside it."""
+    return _target(spark, tables_dir).scan_months(first_month, last_month)
 
 
 def pair_history_lookup(spark: SparkSession, tables_dir: str, pairs: tuple[str, ...] = LOOKED_UP) -> DataFrame:
@@ -303,6 +305,32 @@ def history_replay_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     return recovery.replay_differences(_history(spark, tables_dir), result.new_rows())
 
 
+def apply_price_revisions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load the raw records, then correct stored rows collected again with another price; the changes."""
+    table = _target(spark, tables_dir)
+    result = loading.load_records(table, _records(spark, tables_dir))
+    changes = RevisedHistory(table, fresh_dir(spark, "revision-log")).apply(result.conformed, result.failed)
+    return changes.select(
+        "pair", "source_ts", "old_bid", F.col("bid").alias("new_bid"), "old_ask", F.col("ask").alias("new_ask"), "revised_at"
+    )
+
+
+def warehouse_star_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Move the stored history into a star of pairs and quotes; every quote with its pair."""
+    warehouse = Warehouse(spark, fresh_dir(spark, "warehouse"))
+    warehouse.load(_history(spark, tables_dir), _t(spark, tables_dir, "instruments"))
+    columns = ["id", "pair_key", "date_key", "pair", "name", "source", "bid", "ask", "pct_change", "trend", "collected_at"]
+    return warehouse.read().select(*columns)
+
+
+def collection_outages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Gaps between successful runs in which scheduled runs are missing."""
+    rates, markets = _t(spark, tables_dir, "rate_payloads"), _t(spark, tables_dir, "market_payloads")
+    rejected = normalize.invalid_payloads(rates, markets, _t(spark, tables_dir, "instruments"))
+    payloads = rates.select("collected_at").unionByName(markets.select("collected_at"))
+    return outages.collection_outages(payloads, materialize(rejected, "rejected-payloads"))
+
+
 def jdbc_history_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Backfill into a relational table when one is configured, else into files."""
     url = spark.conf.get(jdbc_store.URL_SETTING, None)
