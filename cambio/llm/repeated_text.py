@@ -5,11 +5,11 @@ at sampled positions only, picked by content: the position in each window of ``l
 whose next ``HEAD`` bytes have the smallest hash. Equal windows pick the same position, so
 two copies of a long string always share a sampled suffix, at about one in eighty positions.
 
-1. Documents arrive in batches. A batch gets a suffix array: its sampled suffixes in order
-   of the hash of their first bytes, with how often each beginning occurs. Arrays form levels
-   of doubling size: when two of a size exist, one scan merges them into the next level. The
-   last scan goes over all levels and leaves the beginnings that occur more than once.
-2. Around suffixes with such a beginning, all windows that picked them are compared in full
+1. Documents arrive in batches. A batch gets a suffix array: the places of its sampled suffixes
+   in order of the hash of their first bytes. Arrays form levels of doubling size. A new batch is
+   merged with the levels of its own size into the next one and scanned on the way: neighbours
+   with the same beginning are matches. With larger levels it is scanned without changing them.
+2. Around matching suffixes, all windows that picked them are compared in full
    length. These windows overlap each other, so the first and the last repeated one say which
    bytes they cover together. A task compares all surroundings of one beginning; where there
    are too many for that, their windows become rows that are counted over the cluster.
@@ -35,13 +35,17 @@ from cambio.sources.tables import read_table
 
 #: Bytes of a suffix that its place in the array depends on.
 HEAD = 32
-#: Batches that a corpus is indexed in.
-BATCHES = 4
+#: Batches that a corpus is indexed in when it comes as one table.
+BATCHES = 2
 #: Bytes sampled in one go. Longer texts are cut into overlapping pieces.
-PIECE_BITS = 20
+PIECE_BITS = 18
 #: Different surroundings of one beginning that a task compares; windows of more are counted as rows.
 SURROUNDINGS = 20_000
 
+#: Where a suffix is: its text, the hash of its first bytes, and the first and last window around it.
+PLACE = ("id", "head", "low", "high")
+PLACE_TYPES = "id long, head long, low int, high int"
+
 _BYTES = mixed(np.arange(1, 257, dtype=np.uint64))
 
 
@@ -94,31 +98,79 @@ def sampled_suffixes(contents: list[bytes], length: int) -> Iterator[dict[str, n
         }
 
 
+def flag_neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Sorted suffixes, with ``again`` where a neighbour in the same task has the same ``head``.
+
+    ``border`` marks one suffix of the first and one of the last ``head``, whose neighbours may be
+    in another task.
+    """
+
+    def flagged(batch: pa.RecordBatch, before: int | None, after: int | None) -> pa.RecordBatch:
+        heads = np.asarray(batch["head"])
+        same = np.concatenate([[heads[0] == before], heads[1:] == heads[:-1], [heads[-1] == after]])
+        border = np.zeros(len(heads), bool)
+        border[0] = before is None
+        border[-1] |= after is None and heads[-1] != first
+        return pa.record_batch({**{x: batch[x] for x in PLACE}, "again": same[1:] | same[:-1], "border": border})
+
+    held, before, first = None, None, None
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        if held is None:
+            first = batch["head"][0].as_py()
+        else:
+            yield flagged(held, before, batch["head"][0].as_py())
+            before = held["head"][-1].as_py()
+        held = batch
+    if held is not None:
+        yield flagged(held, before, None)
+
+
 class SuffixLevels:
-    """Suffix arrays of doubling size: per level the batches it holds and its sorted table."""
+    """Suffix arrays of doubling size: per level the number of batches it holds and its table.
+
+    An array is sorted over the whole cluster by ``head`` and then by place, so a beginning that
+    very many suffixes have is spread over tasks.
+    """
 
     def __init__(self) -> None:
         self.levels: list[tuple[int, DataFrame]] = []
+        self.older: list[DataFrame] = []
 
     @staticmethod
-    def _merged(*tables: DataFrame) -> DataFrame:
-        both = tables[0]
+    def _scanned(tables: list[DataFrame]) -> DataFrame:
+        both = tables[0].select(*PLACE)
         for table in tables[1:]:
-            both = both.unionByName(table)
-        return both.groupBy("head").agg(F.sum("n").alias("n"))
+            both = both.unionByName(table.select(*PLACE))
+        order = ["head", "id", "low"]
+        both = both.repartitionByRange(*order).sortWithinPartitions(*order)
+        return materialize(both.mapInArrow(flag_neighbours, f"{PLACE_TYPES}, again boolean, border boolean"), "suffix-level")
+
+    @staticmethod
+    def _matches(array: DataFrame) -> DataFrame:
+        """The suffixes of a scanned array that share their beginning with another one."""
+        borders = array.where("border").groupBy("head").agg(F.count("*").alias("n")).where("n > 1")
+        apart = array.where("border and not again").join(borders, "head", "left_semi")
+        return array.where("again").unionByName(apart).select(*PLACE)
 
     def add(self, suffixes: DataFrame) -> None:
-        """Indexes a batch, and merges levels while two have the same size."""
-        array = suffixes.groupBy("head").agg(F.count("*").alias("n"))
-        size = 1
+        """Indexes a batch: merges levels while two have the same size, and scans the larger ones."""
+        arrays, size = [suffixes], 1
         while self.levels and self.levels[-1][0] == size:
-            array = self._merged(self.levels.pop()[1], array)
+            arrays.append(self.levels.pop()[1])
             size *= 2
-        self.levels.append((size, materialize(array.sortWithinPartitions("head"), "suffix-level")))
+        if self.levels:
+            self.older.append(self._scanned([suffixes, *[table for _, table in self.levels]]))
+        self.levels.append((size, self._scanned(arrays)))
 
-    def repeated(self) -> DataFrame:
-        """The beginnings that more than one suffix has, over all levels."""
-        return self._merged(*[table for _, table in self.levels]).where("n > 1").select("head")
+    def matches(self) -> DataFrame:
+        """All suffixes so far whose beginning another suffix has, each once."""
+        found = [self._matches(array) for array in (*self.older, *[table for _, table in self.levels])]
+        together = found[0]
+        for more in found[1:]:
+            together = together.unionByName(more)
+        return together.distinct() if len(found) > 1 else together
 
 
 def windows(contents: list[bytes], length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -186,10 +238,11 @@ def counted_windows(surroundings: DataFrame, length: int) -> DataFrame:
     return found.groupBy("around_hash").agg(F.min("place").alias("first"), F.max("place").alias("last"))
 
 
-def repeated_spans(docs: DataFrame, length: int) -> DataFrame:
+def repeated_spans(docs: DataFrame, length: int, batches: int = BATCHES) -> DataFrame:
     """For each ``id`` with repeated strings: ``spans``, the starts and ends of covered bytes.
 
-    ``docs`` has ``id`` and ``content`` (binary). Spans that touch are one.
+    ``docs`` has ``id`` and ``content`` (binary). Spans that touch are one. The number of
+    ``batches`` has no effect on the result.
     """
 
     def sample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -198,11 +251,11 @@ def repeated_spans(docs: DataFrame, length: int) -> DataFrame:
             for found in sampled_suffixes(batch["content"].to_pylist(), length):
                 yield pa.record_batch({"id": ids.take(pa.array(found.pop("text"))), **found})
 
-    suffixes = materialize(docs.mapInArrow(sample, "id long, head long, low int, high int"), "suffixes")
+    suffixes = materialize(docs.mapInArrow(sample, PLACE_TYPES), "suffixes")
     index = SuffixLevels()
-    for batch in range(BATCHES):
-        index.add(suffixes.where(F.pmod(F.xxhash64("id"), F.lit(BATCHES)) == batch))
-    places = suffixes.join(index.repeated(), "head").groupBy("id").agg(F.collect_list(F.struct("head", "low", "high")).alias("places"))
+    for batch in range(batches):
+        index.add(suffixes.where(F.pmod(F.xxhash64("id"), F.lit(batches)) == batch))
+    places = index.matches().groupBy("id").agg(F.collect_list(F.struct("head", "low", "high")).alias("places"))
 
     around = F.expr(f"transform(places, x -> struct(x.head, x.low, substring(content, x.low + 1, x.high - x.low + {length}) AS around))")
     members = docs.join(places, "id").select("id", F.explode(around).alias("x")).select("id", "x.*")
