@@ -49,6 +49,47 @@ def test_surrogate_ids(spark, tables):
     assert new_rows > 0 and distinct_ids == new_rows and above and ordered
 
 
+def many_collections(spark, collections):
+    """Made-up records: in each collection a new key, an old one and one without source time; one has a broken row."""
+    start = dt.datetime(2024, 1, 1)
+    rows, at = [], [None, *(start + dt.timedelta(hours=7 * i, microseconds=i) for i in range(1, collections))]
+    for i, x in enumerate(at):
+        for pair, ts in ((f"P{i % 5}", start + dt.timedelta(days=i)), ("OLD", start), ("NONE", None), ("L" * 30 if i == 2 else "X", start)):
+            rows.append((len(rows), pair, "made up", 1.0 + i, 2.0 + i, 2.0, 1.0, 0.0, 0.0, ts, x))
+    return spark.createDataFrame(rows, "seq long, pair string, name string, bid double, ask double, high double, low double, "
+                                 "abs_change double, pct_change double, source_ts timestamp_ntz, collected_at timestamp_ntz")
+
+
+def test_collections_are_appended_in_turn_by_one_plan(spark):
+    class Watched(HistoryTable):
+        def publish(self, prepared):
+            super().publish(prepared)
+            if len(steps) < 5:
+                steps.append({r[0] for r in self.read().select("collected_at").distinct().collect()})
+
+    jobs_run = []
+    for collections in (6, 40):
+        steps = [None] * 5 if collections == 40 else []
+        records = many_collections(spark, collections)
+        table = Watched(spark, fresh_dir(spark, "in turn")).ensure()
+        spark.sparkContext.setJobGroup(f"load {collections}", "a load in collection order")
+        results = loading.backfill_in_collection_order(table, records)
+        jobs_run.append(len(spark.sparkContext.statusTracker().getJobIdsForGroup(f"load {collections}")))
+        spark.sparkContext.setJobGroup("other", "")
+        if collections == 6:
+            assert [len(x) for x in steps] == [1, 1, 2, 3, 4] and None not in steps[-1]  # the second has a broken row
+        at_once = HistoryTable(spark, fresh_dir(spark, "at-once"))
+        loading.load_records(at_once, records)
+        columns = [x for x in HISTORY.names if x != "id"]
+        got, want = table.read(), at_once.read()
+        assert not diff([tuple(r) for r in got.select(columns).collect()], [tuple(r) for r in want.select(columns).collect()])
+        assert len(results) == collections and sum(x.inserted for x in results) == got.count()
+        ids = [r[0] for r in got.orderBy(F.col("collected_at").asc_nulls_last(), "id").select("id").collect()]
+        assert ids == list(range(1, len(ids) + 1))
+        assert not [x for x in os.listdir(table.path) if x.startswith("_prepared")]
+    assert jobs_run[1] < jobs_run[0] + 10  # not some for each collection
+
+
 def test_ensure_creates_an_empty_table_once_and_refuses_other_schemas(spark):
     path = fresh_dir(spark, "empty")
     table = HistoryTable(spark, path).ensure().ensure()
