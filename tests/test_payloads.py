@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 
 from cambio import jobs
+from cambio.operators.normalize import extract_quotes, invalid_payloads
+from cambio.sources.tables import read_table
 from tests import plain_payloads as ref
 from tests.compare import diff
 from tests.conftest import data_dir
@@ -106,3 +110,15 @@ def test_build_requests_pages(spark):
         assert got[("market", n)] == {
             "vs_currency": "brl", "ids": ",".join(page), "price_change_percentage": "24h", "page": str(n)
         }
+
+
+def test_each_body_and_item_is_decoded_once(spark):
+    d = data_dir("sf0.001")
+    rates, market, inst, names = (read_table(spark, d, x) for x in ("rate_payloads", "market_payloads", "instruments", "pair_names"))
+    for df in (invalid_payloads(rates, market, inst), extract_quotes(rates, market, inst, names)):
+        plan = df._jdf.queryExecution().optimizedPlan().toString()
+        assert "from_json" in plan
+        for line in plan.splitlines():
+            # A lambda runs for each currency, and a decoder of a single field for each field.
+            assert not re.search(r"from_json.*lambdafunction|lambdafunction.*from_json", line)
+            assert not re.search(r"from_json\(StructField\([^()]*\), (?!StructField)", line)
