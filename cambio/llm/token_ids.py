@@ -8,6 +8,7 @@ word into the white space after it, as byte-level and word-end vocabularies have
 from __future__ import annotations
 
 import functools
+import json
 import re
 from array import array
 from collections.abc import Callable, Iterator
@@ -18,10 +19,22 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from cambio.llm.byte_bpe import WORD_PATTERN
-from cambio.llm.word_memory import PieceMemory, WordMemory
+from cambio.llm.word_memory import LowerCaseMemory, PieceMemory, WordMemory
 
 #: Words in each half of the memory where pieces can't be remembered by themselves.
-WORDS = 500_000
+WORDS = 330_000
+
+#: The steps before the merges of tokenizers whose words ``LowerCaseMemory`` can cut by itself.
+LOWER_CASE = (
+    {"type": "Sequence", "normalizers": [
+        {"type": "NFC"}, {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "}, {"type": "Lowercase"},
+    ]},
+    {"type": "Sequence", "pretokenizers": [
+        {"type": "Split", "pattern": {"Regex": r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"},
+         "behavior": "Removed", "invert": True},
+        {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": False},
+    ]},
+)
 
 
 def byte_letters() -> dict[int, int]:
@@ -47,12 +60,21 @@ def word_ids(content: bytes, pattern: str | None) -> WordMemory:
 
     # A piece that is cut already can go straight to the vocabulary's merges, in a third of the time.
     merged, letters = tokenizer.model.tokenize, byte_letters()
+    space = chr(letters[ord(" ")])
 
     def encode_piece(piece: str) -> bytes:
-        spelled = piece.encode().decode("latin-1").translate(letters)
+        if piece.isascii() and piece.isprintable():  # only the space has another letter
+            spelled = piece.replace(" ", space)
+        else:
+            spelled = piece.encode().decode("latin-1").translate(letters)
         return array("I", [token.id for token in merged(spelled)]).tobytes()
 
-    return PieceMemory(encode_piece, pattern) if pattern else WordMemory(encode, WORDS)
+    if pattern:
+        return PieceMemory(encode_piece, pattern)
+    steps = json.loads(content)
+    if (steps["normalizer"], steps["pre_tokenizer"]) == LOWER_CASE:
+        return LowerCaseMemory(encode, encode_piece, WORDS)
+    return WordMemory(encode, WORDS)
 
 
 def text_encoder(

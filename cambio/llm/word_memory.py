@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable
 
 import regex
@@ -47,7 +48,35 @@ class PieceMemory(WordMemory):
 
     def of_pieces(self, text: str) -> bytes:
         """What all pieces of a text give, in a row."""
+        if text.isalpha() or text[:1] == " " and text[1:].isalpha():  # most words; no pattern cuts them
+            return self.of_piece(text)
         pieces = self.pieces(text)
         if len(pieces) > 1:
             return b"".join([self[piece] for piece in pieces])
         return self.of_piece(text) if text else b""
+
+
+#: The pieces of a lower-case Latin-1 text without white space beyond ASCII: contractions, letters,
+#: single digits and the rest.
+LATIN = re.compile(r"[\0-\x7f\xa1-\xff]*").fullmatch
+LATIN_PIECES = re.compile(
+    r"'(?:s|t|re|ve|m|ll|d)|[a-z\xaa\xb5\xba\xdf-\xf6\xf8-\xff]+|[0-9\xb2\xb3\xb9\xbc-\xbe]"
+    r"|[^ \t-\ra-z0-9\xaa\xb2\xb3\xb5\xb9\xba\xbc-\xbe\xdf-\xf6\xf8-\xff]+"
+).findall
+
+
+class LowerCaseMemory(WordMemory):
+    """A ``WordMemory`` for tokenizers that take words in lower case and cut them as ``LATIN_PIECES`` does.
+
+    ``of_piece`` is asked for such pieces, ``make`` for words with other letters.
+    """
+
+    def __init__(self, make: Callable[[str], bytes], of_piece: Callable[[str], bytes], half: int = HALF):
+        super().__init__(self.of_word, half)
+        self.whole, self.of_piece = make, WordMemory(of_piece, half // 2).__getitem__
+
+    def of_word(self, text: str) -> bytes:
+        """What a word gives, by way of its pieces where they are known."""
+        if LATIN(text):
+            return b"".join(map(self.of_piece, LATIN_PIECES(text.lower())))
+        return self.whole(text)
