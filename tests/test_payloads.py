@@ -8,7 +8,6 @@ import pytest
 
 from cambio import jobs
 from cambio.operators.normalize import extract_quotes, invalid_payloads
-from cambio.sources.tables import read_table
 from tests import plain_payloads as ref
 from tests.compare import diff
 from tests.conftest import data_dir
@@ -113,8 +112,11 @@ def test_build_requests_pages(spark):
 
 
 def test_each_body_and_item_is_decoded_once(spark):
-    d = data_dir("sf0.001")
-    rates, market, inst, names = (read_table(spark, d, x) for x in ("rate_payloads", "market_payloads", "instruments", "pair_names"))
+    # Made-up payloads; only the plans over them are looked at.
+    payload = "select 1L payload_id, '{}' source, timestamp_ntz'2024-01-01' collected_at, timestamp_ntz'2024-01-01' fetched_at, '{}' body"
+    rates, market = (spark.sql(payload.format(*x)).repartition(1) for x in (("fx", "{}"), ("market", "[]")))
+    inst = spark.createDataFrame([("EUR", "fx", "EUR"), ("coin", "market", "COIN")], "instrument_id string, source string, symbol string")
+    names = spark.createDataFrame([("EUR-BRL", "made up")], "pair string, name string")
     for df in (invalid_payloads(rates, market, inst), extract_quotes(rates, market, inst, names)):
         plan = df._jdf.queryExecution().optimizedPlan().toString()
         assert "from_json" in plan
