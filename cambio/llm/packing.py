@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from cambio.llm.token_ids import tokenizer_column
+from cambio.llm.token_ids import WORDS, tokenizer_column
 from cambio.session import materialize
 from cambio.sources.tables import read_table
 
@@ -144,15 +144,16 @@ def pack(pieces: DataFrame, capacity: int) -> DataFrame:
 
 
 def token_pieces(
-    docs: DataFrame, tokenizer_path: str, end_id: int, capacity: int, keys: tuple[str, ...] = ("doc_id",), text: str = "text"
+    docs: DataFrame, tokenizer_path: str, end_id: int, capacity: int, keys: tuple[str, ...] = ("doc_id",), text: str = "text",
+    words: int = WORDS,
 ) -> DataFrame:
     """The token ids of every text and an end id, cut where they exceed ``capacity``.
 
     A row for each piece: the keys, ``piece`` (from 0), ``start`` (ids before it), ``length``
     and ``ids`` as binary of little-endian unsigned 32-bit integers. A null or empty text is
-    a piece of the end id alone.
+    a piece of the end id alone. ``words`` bounds what a Python worker remembers of them.
     """
-    ids = docs.select(*keys, tokenizer_column(docs.sparkSession, tokenizer_path, end_id)(F.col(text)).alias("ids"))
+    ids = docs.select(*keys, tokenizer_column(docs.sparkSession, tokenizer_path, end_id, words)(F.col(text)).alias("ids"))
     cuts = F.sequence(F.lit(0), (F.octet_length("ids") / 4 - 1).cast("int"), F.lit(capacity))
     cut = ids.select(*keys, "ids", F.posexplode(cuts).alias("piece", "start"))
     cut = cut.withColumn("ids", F.substring("ids", F.col("start") * 4 + 1, F.lit(capacity * 4)))
@@ -161,10 +162,11 @@ def token_pieces(
 
 
 def pack_documents(
-    docs: DataFrame, tokenizer_path: str, end_id: int = 1, capacity: int = 4096, keys: tuple[str, ...] = ("doc_id",)
+    docs: DataFrame, tokenizer_path: str, end_id: int = 1, capacity: int = 4096, keys: tuple[str, ...] = ("doc_id",),
+    words: int = WORDS,
 ) -> DataFrame:
     """The place of every piece of every document, with its keys and a checksum of its ids."""
-    pieces = token_pieces(docs, tokenizer_path, end_id, capacity, keys)
+    pieces = token_pieces(docs, tokenizer_path, end_id, capacity, keys, words=words)
     narrow = pieces.select(*keys, "piece", "start", "length", F.crc32("ids").alias("ids_crc32"))
     return pack(narrow, capacity)
 

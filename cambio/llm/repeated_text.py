@@ -21,11 +21,9 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
 
 from cambio import settings
 from cambio.llm.near_copies import groups_of
@@ -41,6 +39,8 @@ BATCHES = 2
 PIECE_BITS = 18
 #: Different surroundings of one beginning that a task compares; windows of more are counted as rows.
 SURROUNDINGS = 20_000
+#: Surroundings whose windows are held at once, apart from those that the last beginning has beyond.
+COMPARED = 1000
 
 #: Where a suffix is: its text, the hash of its first bytes, and the first and last window around it.
 PLACE = ("id", "head", "low", "high")
@@ -210,7 +210,7 @@ def repeated_windows(groups: Iterator[pa.Table], length: int) -> Iterator[pa.Rec
     for group in groups:
         kept.append(group)
         rows += group.num_rows
-        if rows >= 4000:
+        if rows >= COMPARED:
             yield found(kept)
             kept, rows = [], 0
     if kept:
@@ -281,12 +281,14 @@ def repeated_spans(docs: DataFrame, length: int, batches: int = BATCHES) -> Data
     return materialize(spans.groupBy("id").agg(F.collect_list(F.struct("start", "end")).alias("spans")), "spans")
 
 
-def without_repeats(docs: DataFrame, length: int = 200, key: str = "doc_id", text: str = "text") -> DataFrame:
+def without_repeats(
+    docs: DataFrame, length: int = 200, key: str = "doc_id", text: str = "text", as_text: bool = False
+) -> DataFrame:
     """For each row: its key, ``n_bytes``, ``n_removed``, ``n_spans``, ``kept`` (binary) and ``rest``.
 
     Every byte that lies in a string of ``length`` bytes which also starts elsewhere, in the
     same text or another, is removed, the first occurrence too. What remains may cut a
-    character in two. ``rest`` has the other columns of ``docs``. A null text counts as empty.
+    character in two; ``as_text`` makes ``kept`` a string without such parts. ``rest`` has the other columns of ``docs``. A null text counts as empty.
     Rows that repeat a key should have the same text, and rows without a key are left whole.
     """
     content = F.coalesce(F.col(text), F.lit("")).cast("binary")
@@ -305,33 +307,29 @@ def without_repeats(docs: DataFrame, length: int = 200, key: str = "doc_id", tex
                     parts.append(content[end : span["start"]])
                     end = span["end"]
                     gone += end - span["start"]
-                kept.append(b"".join([*parts, content[end:]]))
+                left = b"".join([*parts, content[end:]])
+                kept.append(left.decode("utf-8", "ignore") if as_text else left)
                 removed.append(gone)
                 runs.append(len(parts))
             yield pa.record_batch({
                 key: batch["id"], "n_bytes": pa.array([len(x) for x in batch["content"].to_pylist()], pa.int64()),
-                "n_removed": pa.array(removed, pa.int64()), "n_spans": pa.array(runs, pa.int64()), "kept": pa.array(kept, pa.binary()),
+                "n_removed": pa.array(removed, pa.int64()), "n_spans": pa.array(runs, pa.int64()), "kept": pa.array(kept, pa.string() if as_text else pa.binary()),
                 "rest": batch["rest"],
             })
 
     joined = rows.join(spans, "id", "left")
     rest = rows.schema["rest"].dataType.simpleString()
-    return joined.mapInArrow(cut, f"`{key}` long, n_bytes long, n_removed long, n_spans long, kept binary, rest {rest}")
-
-
-@F.pandas_udf(StringType())
-def whole_characters(contents: pd.Series) -> pd.Series:
-    """UTF-8 as text, without characters that a cut has divided."""
-    return contents.map(lambda content: content.decode("utf-8", "ignore"))
+    return joined.mapInArrow(cut, f"`{key}` long, n_bytes long, n_removed long, n_spans long, kept {'string' if as_text else 'binary'}, rest {rest}")
 
 
 def cut_repeats(docs: DataFrame, length: int = 200, key: str = "doc_id", text: str = "text") -> DataFrame:
     """``docs`` with only what ``without_repeats`` keeps as text; rows that keep nothing go.
 
-    Rows that were empty before stay.
+    Rows that were empty before stay. Texts are decoded in the task that cuts them: a second
+    Python step there would start another Python worker for each core, which then stays.
     """
-    cut = without_repeats(docs, length, key, text).where("n_bytes = 0 or n_removed < n_bytes")
-    own = {key: F.col(key), text: whole_characters("kept")}
+    cut = without_repeats(docs, length, key, text, as_text=True).where("n_bytes = 0 or n_removed < n_bytes")
+    own = {key: F.col(key), text: F.col("kept")}
     return cut.select([own.get(x, F.col(f"rest.`{x}`")).alias(x) for x in docs.columns])
 
 

@@ -1,9 +1,15 @@
 """The stages from raw documents to packed sequences, on rows that share an id or have none."""
 
+import gc
+import os
+
 import numpy as np
+import pyarrow as pa
 import pytest
 
 import corpus_pipeline
+from cambio.llm import repeated_text
+from cambio.llm.token_ids import tokenizer_column
 
 
 @pytest.fixture(scope="module")
@@ -57,3 +63,24 @@ def test_stages_on_odd_columns(spark, tables):
     none = docs.where("false")
     for _, stage in corpus_pipeline.STAGES:
         assert stage(spark, none, tables).count() == 0
+
+
+def test_cutting_passages_takes_one_python_step(spark):
+    """Each further step in a task is another Python worker for each core."""
+    docs = spark.createDataFrame([(1, "é" * 150), (2, "a" + "é" * 150), (3, "")], "doc_id long, text string")
+    cut = repeated_text.cut_repeats(docs, 201)
+    plan = cut._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("MapInArrow") == 1 and "Eval" not in plan and "UDF" not in plan
+    assert {r["doc_id"]: r["text"] for r in cut.collect()} == {2: "a", 3: ""}
+
+
+def test_workers_forget_words_with_the_tokenizer(spark):
+    texts = spark.range(0, 64, 1, 8).selectExpr("concat('word', id) AS text")
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+
+    def memories(batches):
+        for _ in batches:
+            yield pa.record_batch({"n": [sum(type(x).__name__ == "LowerCaseMemory" for x in gc.get_objects())]})
+
+    assert texts.select(tokenizer_column(spark, path)("text").alias("ids")).where("ids is not null").count() == 64
+    assert {r["n"] for r in texts.mapInArrow(memories, "n long").collect()} == {0}
