@@ -7,10 +7,10 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cambio.operators.load import drop_stored, first_collection_per_key, stored_keys
+from cambio.operators.load import first_collection_per_key, stored_keys
 from cambio.plans.loading import LoadResult, append_new_rows
 from cambio.schemas import STORED_COLUMNS
-from cambio.session import materialize
+from cambio.session import materialize, small_side
 from cambio.sources.history import HistoryTable
 
 #: A newly stored quote raises an alert beyond this change, in percentage points.
@@ -55,10 +55,14 @@ def salvage_failed_collections(table: HistoryTable, load: LoadResult) -> Salvage
     """
     failed = load.failed.select(F.col("collected_at").alias("failed_at")).distinct()
     rows = load.conformed.join(failed, F.col("collected_at").eqNullSafe(F.col("failed_at")), "left_semi")
+    rows = materialize(rows, "refused-quotes")
     quarantined = materialize(rows.where(F.col("violation").isNotNull()), "quarantined-quotes")
-    first = first_collection_per_key(rows.where(F.col("violation").isNull()))
-    new_rows = drop_stored(first, stored_keys(table.read())).select(*STORED_COLUMNS)
-    base, inserted = append_new_rows(table, new_rows)
+    good = rows.where(F.col("violation").isNull())
+    # Few quotes are refused, so the history is cut to their keys where it is read.
+    wanted = small_side(good.where(F.col("source_ts").isNotNull()).select("pair", "source_ts").distinct())
+    stored = table.read().join(wanted, ["pair", "source_ts"], "left_semi")
+    new_rows = first_collection_per_key(good, stored=stored_keys(stored)).select(*STORED_COLUMNS)
+    base, inserted = append_new_rows(table, new_rows, known_id=load.base_id + load.inserted)
     return Salvage(LoadResult(table, base, inserted, load.failed), quarantined)
 
 

@@ -110,3 +110,13 @@ def test_load_reads_only_key_columns_of_stored_history(spark):
     months = [r[0] for r in table.read().select("source_month").distinct().limit(1).collect()]
     plan = executed_plan(drop_stored(jobs.clean_quotes(spark, d), stored_keys(table.read(), months)))
     assert "ReadSchema: struct<pair:string,source_ts:timestamp_ntz>" in plan
+
+
+def test_load_reads_cleaned_rows_once_for_timed_and_once_for_timeless_quotes(spark):
+    d = data_dir("sf0.001")
+    plan = loading.plan_backfill(read_table(spark, d, "quote_records"), read_table(spark, d, "quote_history"))
+    leaves = plan.new_rows._jdf.queryExecution().optimizedPlan().collectLeaves()
+    relations = [leaves.apply(i).toString() for i in range(leaves.size())]
+    assert sum("violation" in x for x in relations) == 2  # the list of failed collections is read from its own table
+    by_key = [x for x in executed_plan(plan.new_rows).splitlines() if "Exchange hashpartitioning(pair" in x]
+    assert len(by_key) == 1

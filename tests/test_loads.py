@@ -16,6 +16,7 @@ import cambio
 from cambio import jobs
 from cambio.operators.clean import clean_quotes
 from cambio.operators.conform import conform_to_history
+from cambio.operators.load import first_collection_per_key, stored_keys
 from cambio.operators.normalize import extract_quotes, invalid_payloads
 from cambio.operators.numbering import number_rows
 from cambio.plans import loading
@@ -90,6 +91,26 @@ def test_collections_are_appended_in_turn_by_one_plan(spark):
     assert jobs_run[1] < jobs_run[0] + 10  # not some for each collection
 
 
+def test_first_collection_of_quotes_that_are_not_stored(spark):
+    """Made-up rows: a stored quote, copies, a missing pair, and several without a source time."""
+    t = [dt.datetime(2024, 1, i) for i in range(1, 5)]
+    rows = [("A", t[0], t[1]), ("A", t[0], t[2]), ("B", t[0], None), ("B", t[0], t[3]), ("b", t[0], t[3]), ("C", None, t[1]),
+            ("C", None, t[1]), ("C", None, None), (None, t[0], t[2]), (None, t[0], t[1])]
+    batch = spark.createDataFrame(rows, "pair string, source_ts timestamp_ntz, collected_at timestamp_ntz")
+    stored = batch.where("pair = 'A' or pair is null or source_ts is null")
+    kept = [("B", t[0], t[3]), ("b", t[0], t[3]), ("C", None, t[1]), ("C", None, t[1]), ("C", None, None), (None, t[0], t[1])]
+    got = first_collection_per_key(batch, stored=stored_keys(stored))
+    assert not diff([tuple(r) for r in got.collect()], kept)
+
+
+def test_greatest_id_above_a_known_one(spark):
+    d = data_dir("sf0.001")
+    table = stored_copy(spark, d)
+    last = max(r[0] for r in read_table(spark, d, "quote_history").select("id").collect())
+    assert [table.max_id(x) for x in (0, 1, last - 1, last)] == [last] * 4
+    assert HistoryTable(spark, fresh_dir(spark, "none")).ensure().max_id() == 0
+
+
 def test_ensure_creates_an_empty_table_once_and_refuses_other_schemas(spark):
     path = fresh_dir(spark, "empty")
     table = HistoryTable(spark, path).ensure().ensure()
