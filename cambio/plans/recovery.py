@@ -62,7 +62,7 @@ def salvage_failed_collections(table: HistoryTable, load: LoadResult) -> Salvage
     wanted = small_side(good.where(F.col("source_ts").isNotNull()).select("pair", "source_ts").distinct())
     stored = table.read().join(wanted, ["pair", "source_ts"], "left_semi")
     new_rows = first_collection_per_key(good, stored=stored_keys(stored)).select(*STORED_COLUMNS)
-    base, inserted = append_new_rows(table, new_rows, known_id=load.base_id + load.inserted)
+    base, inserted = append_new_rows(table, new_rows, known_id=load.last_id)
     return Salvage(LoadResult(table, base, inserted, load.failed), quarantined)
 
 

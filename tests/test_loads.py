@@ -44,6 +44,17 @@ def test_reload_adds_only_rows_without_source_time(spark, tables):
     assert got[2] == backfill.where(F.col("source_ts").isNull()).count()
 
 
+def test_second_load_uses_the_cleaned_rows_of_the_first(spark):
+    records = many_collections(spark, 6)
+    table, other = (HistoryTable(spark, fresh_dir(spark, "twice")) for _ in range(2))
+    first = loading.load_records(table, records)
+    again = loading.load_records(table, records.limit(0), earlier=first)
+    loading.load_records(other, records)
+    anew = loading.load_records(other, records)
+    assert (again.base_id, again.inserted) == (anew.base_id, anew.inserted) == (first.last_id, 5)
+    assert not diff([tuple(r) for r in again.new_rows().collect()], [tuple(r) for r in anew.new_rows().collect()])
+
+
 @pytest.mark.parametrize("tables", ["odd", "sf0.001"])
 def test_surrogate_ids(spark, tables):
     (new_rows, distinct_ids, above, ordered), = [tuple(r) for r in jobs.surrogate_ids(spark, data_dir(tables)).collect()]
