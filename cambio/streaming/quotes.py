streaming_latest_quotes: read each batch once to tag its records

Symptom: Every micro-batch was read and shuffled twice to find known keys, and the ledger of earlier records was read three times.
Evidence: streaming_latest_quotes over 1.09 million records read 13.7 million rows and shuffled 373 MB. Records were joined with themselves to mark those whose key the ledger has.
Fix: One join with the ledger's keys marks them. Copies are looked for only where the ledger has the batch's range of seq, and the newest snapshot is found by the name of its folder.
Effect: at 1 GB of input CPU 782 -> 625 s, shuffle 3.69 -> 3.03 GB, spill 0.00 -> 0.00 GB, read 4.63 -> 4.10 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 168 -> 168 MB; at 6 GB of input CPU 3344 -> 2110 s, shuffle 23.15 -> 18.12 GB, spill 0.00 -> 0.00 GB, read 28.13 -> 24.66 GB, longest task 12 -> 8 s, peak JVM execution memory of a task 270 -> 268 MB; with hot keys, at 1 GB of input CPU 972 -> 696 s, shuffle 3.89 -> 2.99 GB, spill 0.00 -> 0.00 GB, read 4.66 -> 4.09 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 168 -> 168 MB.

@@ -32,7 +32,7 @@ LATEST_COLUMNS = ["seq", "pair", "name", "bid", "pct_change", "trend", "collecte
 
 
 def _null_safe_key_join(left: DataFrame, right: DataFrame, how: str) -> DataFrame:
-    r = right.select(*[F.col(k).alias(f"_r_{k}") for k in DEDUP_KEY]).distinct()
+    r = right.select(*[F.col(k).alias(f"_r_{k}") for k in DEDUP_KEY]).distinct().withColumn("_seen", F.lit(True))
     cond = None
     for k in DEDUP_KEY:
         c = left[k].eqNullSafe(r[f"_r_{k}"])
@@ -46,18 +46,22 @@ def tag_batch(batch: DataFrame, prior: DataFrame | None) -> DataFrame:
     if prior is not None:
         # Only the collections present in this batch can hold a prior key or copy. They
         # are few, so they become a literal filter the Parquet scan can push down.
-        here = [r["collected_at"] for r in rows.select("collected_at").distinct().collect()]
+        found = batch.groupBy("collected_at").agg(F.min("seq").alias("first"), F.max("seq").alias("last")).collect()
+        here = [r["collected_at"] for r in found]
         at = F.col("collected_at")
         keep = at.isin([t for t in here if t is not None]) if any(t is not None for t in here) else F.lit(False)
         if None in here:
             keep = keep | at.isNull()
         prior = prior.where(keep)
-        rows = rows.join(prior.select("seq"), "seq", "left_anti")
+        # Records arrive in about the order of their seq, so few files of the ledger can hold a copy.
+        first = min((r["first"] for r in found if r["first"] is not None), default=None)
+        last = max((r["last"] for r in found if r["last"] is not None), default=None)
+        copies = prior.where(F.col("seq").between(F.lit(first), F.lit(last))).select("seq")
+        rows = rows.join(copies, "seq", "left_anti")
     w = Window.partitionBy(*DEDUP_KEY).orderBy("seq")
     rows = rows.withColumn("_later", F.row_number().over(w) > 1)
     if prior is not None:
-        seen = _null_safe_key_join(rows, prior, "left_semi").select("seq", F.lit(True).alias("_seen"))
-        rows = rows.join(seen, "seq", "left").withColumn("_seen", F.coalesce("_seen", F.lit(False)))
+        rows = _null_safe_key_join(rows, prior, "left").withColumn("_seen", F.coalesce("_seen", F.lit(False)))
     else:
         rows = rows.withColumn("_seen", F.lit(False))
     b, a = F.col("bid"), F.col("ask")
@@ -118,9 +122,9 @@ def _snapshot(spark, root: str, before: int | None = None) -> DataFrame | None:
     snaps = read_all(spark, root, LATEST)
     if snaps is None:
         return None
-    if before is not None:
-        snaps = snaps.where(F.col("batch") < F.lit(before))
-    last = snaps.agg(F.max("batch")).first()[0]
+    # The names of the folders tell the batches, so that no older snapshot is read.
+    batches = {int(file.split("/batch=")[-1].split("/")[0]) for file in snaps.inputFiles()}
+    last = max((b for b in batches if before is None or b < before), default=None)
     if last is None:
         return None
     return snaps.where(F.col("batch") == F.lit(last)).select(*LATEST_COLUMNS)
